@@ -119,27 +119,27 @@ def not_found_by_hour(logs: DataFrame) -> DataFrame:
             .count().orderBy(F.col("hour").asc_nulls_first()))
 
 
+def endpoint_weekday_groups(logs: DataFrame) -> DataFrame:
+    """Requests per (weekday name, endpoint), unordered; NULLs form groups."""
+    return (logs.groupBy(calendar.weekday_name(F.col("time")).alias("day_of_week"),
+                         F.col("endpoint"))
+            .count().select("day_of_week", "endpoint", "count"))
+
+
 def endpoint_weekday_counts(logs: DataFrame) -> DataFrame:
     """Requests per (weekday name, endpoint), highest count first."""
-    counts = (logs.groupBy(calendar.weekday_name(F.col("time")).alias("day_of_week"),
-                           F.col("endpoint"))
-              .count())
-    return (counts.select("day_of_week", "endpoint", "count")
-            .orderBy(F.col("count").desc(), *key_order(["endpoint", "day_of_week"])))
+    return endpoint_weekday_groups(logs).orderBy(
+        F.col("count").desc(), *key_order(["endpoint", "day_of_week"]))
 
 
 def busiest_endpoint_weekday(logs: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` busiest (weekday, endpoint) pairs over the whole log."""
-    counts = (logs.groupBy(calendar.weekday_name(F.col("time")).alias("day_of_week"),
-                           F.col("endpoint")).count())
-    return top_k(counts, "count", ["endpoint", "day_of_week"], k).select(
-        "day_of_week", "endpoint", "count")
+    return top_k(endpoint_weekday_groups(logs), "count", ["endpoint", "day_of_week"], k)
 
 
 def top_endpoint_per_weekday(logs: DataFrame, k: int = 1) -> DataFrame:
     """For each weekday (NULL included) the ``k`` most requested endpoints."""
-    counts = (logs.groupBy(calendar.weekday_name(F.col("time")).alias("day_of_week"),
-                           F.col("endpoint")).count())
+    counts = endpoint_weekday_groups(logs)
     return (top_k_per_group(counts, ["day_of_week"], "count", ["endpoint"], k)
             .select("day_of_week", "endpoint", "count")
             .orderBy(F.col("day_of_week").asc_nulls_first(), F.col("count").desc(),
