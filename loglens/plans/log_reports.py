@@ -68,7 +68,7 @@ FROM stamp_parts
 """
 
 
-def _with_logs(body: str) -> str:
+def with_parsed_logs(body: str) -> str:
     return f"WITH logs AS ({PARSED_LOGS_SQL})\n{body}"
 
 
@@ -84,28 +84,28 @@ def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-PARSE_ACCESS_LOG_SQL = _with_logs("SELECT * FROM logs")
+PARSE_ACCESS_LOG_SQL = with_parsed_logs("SELECT * FROM logs")
 
 
 def parse_log_time(spark: SparkSession, root: str) -> DataFrame:
     return parsing.log_time_of_lines(log_lines(spark, root))
 
 
-PARSE_LOG_TIME_SQL = _with_logs("SELECT line_id, time FROM logs")
+PARSE_LOG_TIME_SQL = with_parsed_logs("SELECT line_id, time FROM logs")
 
 
 def weekday_name(spark: SparkSession, root: str) -> DataFrame:
     return parsing.with_weekday(parsed_logs(spark, root).select("line_id", "time"))
 
 
-WEEKDAY_NAME_SQL = _with_logs("SELECT line_id, time, dayname(time) AS day_of_week FROM logs")
+WEEKDAY_NAME_SQL = with_parsed_logs("SELECT line_id, time, dayname(time) AS day_of_week FROM logs")
 
 
 def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
     return parsing.with_calendar(parsed_logs(spark, root).select("line_id", "time")).drop("time")
 
 
-CALENDAR_PARTS_SQL = _with_logs(
+CALENDAR_PARTS_SQL = with_parsed_logs(
     "SELECT line_id, CAST(day(time) AS INTEGER) AS day, CAST(hour(time) AS INTEGER) AS hour, "
     "CAST(year(time) AS INTEGER) AS year FROM logs")
 
@@ -114,7 +114,7 @@ def incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.incomplete_rows(parsed_logs(spark, root))
 
 
-INCOMPLETE_ROWS_SQL = _with_logs(
+INCOMPLETE_ROWS_SQL = with_parsed_logs(
     "SELECT * FROM logs WHERE host IS NULL OR method IS NULL OR endpoint IS NULL "
     "OR protocol IS NULL OR status IS NULL OR content_size IS NULL OR time IS NULL")
 
@@ -123,7 +123,7 @@ def fill_content_size(spark: SparkSession, root: str) -> DataFrame:
     return quality.fill_content_size(parsed_logs(spark, root))
 
 
-FILL_CONTENT_SIZE_SQL = _with_logs(
+FILL_CONTENT_SIZE_SQL = with_parsed_logs(
     "SELECT line_id, host, method, endpoint, protocol, status, "
     "coalesce(content_size, 0) AS content_size, time FROM logs")
 
@@ -132,14 +132,14 @@ def filter_not_found(spark: SparkSession, root: str) -> DataFrame:
     return reports.with_status(parsed_logs(spark, root), reports.NOT_FOUND)
 
 
-FILTER_NOT_FOUND_SQL = _with_logs("SELECT * FROM logs WHERE status = 404")
+FILTER_NOT_FOUND_SQL = with_parsed_logs("SELECT * FROM logs WHERE status = 404")
 
 
 def filter_non_ok(spark: SparkSession, root: str) -> DataFrame:
     return reports.without_status(parsed_logs(spark, root), reports.OK)
 
 
-FILTER_NON_OK_SQL = _with_logs("SELECT * FROM logs WHERE status <> 200")
+FILTER_NON_OK_SQL = with_parsed_logs("SELECT * FROM logs WHERE status <> 200")
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_counts(parsed_logs(spark, root))
 
 
-NULL_COUNTS_SQL = _with_logs("""
+NULL_COUNTS_SQL = with_parsed_logs("""
 SELECT stage,
   count(*) FILTER (WHERE host IS NULL) AS host,
   count(*) FILTER (WHERE method IS NULL) AS method,
@@ -183,7 +183,7 @@ def log_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_audit(log_lines(spark, root).select("value"))
 
 
-LOG_QUALITY_AUDIT_SQL = _with_logs("""
+LOG_QUALITY_AUDIT_SQL = with_parsed_logs("""
 , totals AS (
   SELECT count(*) AS rows,
     count(*) FILTER (WHERE host IS NULL OR method IS NULL OR endpoint IS NULL OR protocol IS NULL
@@ -208,7 +208,7 @@ def content_size_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.content_size_stats(quality.fill_content_size(parsed_logs(spark, root)))
 
 
-CONTENT_SIZE_STATS_SQL = _with_logs("""
+CONTENT_SIZE_STATS_SQL = with_parsed_logs("""
 SELECT min(coalesce(content_size, 0)) AS min_content_size,
   max(coalesce(content_size, 0)) AS max_content_size,
   avg(coalesce(content_size, 0)) AS mean_content_size,
@@ -221,7 +221,7 @@ def describe_content_size(spark: SparkSession, root: str) -> DataFrame:
     return reports.describe_content_size(quality.fill_content_size(parsed_logs(spark, root)))
 
 
-DESCRIBE_CONTENT_SIZE_SQL = _with_logs("""
+DESCRIBE_CONTENT_SIZE_SQL = with_parsed_logs("""
 , s AS (SELECT count(*)::DOUBLE AS c, avg(coalesce(content_size, 0)) AS m,
           stddev_samp(coalesce(content_size, 0)) AS sd,
           min(coalesce(content_size, 0))::DOUBLE AS lo, max(coalesce(content_size, 0))::DOUBLE AS hi
@@ -235,7 +235,7 @@ def status_frequency(spark: SparkSession, root: str) -> DataFrame:
     return reports.status_frequency(parsed_logs(spark, root))
 
 
-STATUS_FREQUENCY_SQL = _with_logs(
+STATUS_FREQUENCY_SQL = with_parsed_logs(
     "SELECT status, count(*) AS count FROM logs GROUP BY status ORDER BY status NULLS FIRST")
 
 
@@ -243,7 +243,7 @@ def status_log_frequency(spark: SparkSession, root: str) -> DataFrame:
     return reports.status_log_frequency(parsed_logs(spark, root))
 
 
-STATUS_LOG_FREQUENCY_SQL = _with_logs(
+STATUS_LOG_FREQUENCY_SQL = with_parsed_logs(
     "SELECT status, count(*) AS count, ln(count(*)) AS log_count FROM logs GROUP BY status")
 
 
@@ -251,7 +251,7 @@ def status_by_frequency(spark: SparkSession, root: str) -> DataFrame:
     return reports.status_by_frequency(parsed_logs(spark, root))
 
 
-STATUS_BY_FREQUENCY_SQL = _with_logs(
+STATUS_BY_FREQUENCY_SQL = with_parsed_logs(
     "SELECT status, count(*) AS count, "
     "CAST(row_number() OVER (ORDER BY count(*) DESC, status ASC NULLS FIRST) AS INTEGER) AS rank "
     "FROM logs GROUP BY status")
@@ -261,7 +261,7 @@ def distinct_status_count(spark: SparkSession, root: str) -> DataFrame:
     return reports.distinct_count(parsed_logs(spark, root), "status")
 
 
-DISTINCT_STATUS_COUNT_SQL = _with_logs(
+DISTINCT_STATUS_COUNT_SQL = with_parsed_logs(
     "SELECT count(*) AS count FROM (SELECT DISTINCT status FROM logs)")
 
 
@@ -269,7 +269,7 @@ def unique_host_count(spark: SparkSession, root: str) -> DataFrame:
     return reports.distinct_count(parsed_logs(spark, root), "host")
 
 
-UNIQUE_HOST_COUNT_SQL = _with_logs(
+UNIQUE_HOST_COUNT_SQL = with_parsed_logs(
     "SELECT count(*) AS count FROM (SELECT DISTINCT host FROM logs)")
 
 
@@ -277,14 +277,14 @@ def host_days(spark: SparkSession, root: str) -> DataFrame:
     return reports.host_days(parsed_logs(spark, root))
 
 
-HOST_DAYS_SQL = _with_logs("SELECT DISTINCT host, CAST(day(time) AS INTEGER) AS day FROM logs")
+HOST_DAYS_SQL = with_parsed_logs("SELECT DISTINCT host, CAST(day(time) AS INTEGER) AS day FROM logs")
 
 
 def daily_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_unique_hosts(parsed_logs(spark, root))
 
 
-DAILY_UNIQUE_HOSTS_SQL = _with_logs(
+DAILY_UNIQUE_HOSTS_SQL = with_parsed_logs(
     "SELECT CAST(day(time) AS INTEGER) AS day, "
     "count(DISTINCT host) + max(CASE WHEN host IS NULL THEN 1 ELSE 0 END) AS count "
     "FROM logs GROUP BY 1 ORDER BY 1 NULLS FIRST")
@@ -294,7 +294,7 @@ def daily_requests(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_requests(parsed_logs(spark, root))
 
 
-DAILY_REQUESTS_SQL = _with_logs(
+DAILY_REQUESTS_SQL = with_parsed_logs(
     "SELECT CAST(day(time) AS INTEGER) AS day, count(*) AS total_reqs FROM logs GROUP BY 1")
 
 
@@ -302,7 +302,7 @@ def daily_requests_per_host(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_requests_per_host(parsed_logs(spark, root))
 
 
-DAILY_REQUESTS_PER_HOST_SQL = _with_logs("""
+DAILY_REQUESTS_PER_HOST_SQL = with_parsed_logs("""
 , reqs AS (SELECT CAST(day(time) AS INTEGER) AS day, count(*) AS total_reqs
            FROM logs WHERE time IS NOT NULL GROUP BY 1),
 hosts AS (SELECT day, count(*) AS total_hosts
@@ -316,14 +316,14 @@ def not_found_count(spark: SparkSession, root: str) -> DataFrame:
     return reports.not_found_count(parsed_logs(spark, root))
 
 
-NOT_FOUND_COUNT_SQL = _with_logs("SELECT count(*) AS count FROM logs WHERE status = 404")
+NOT_FOUND_COUNT_SQL = with_parsed_logs("SELECT count(*) AS count FROM logs WHERE status = 404")
 
 
 def not_found_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return reports.not_found_by_hour(parsed_logs(spark, root))
 
 
-NOT_FOUND_BY_HOUR_SQL = _with_logs(
+NOT_FOUND_BY_HOUR_SQL = with_parsed_logs(
     "SELECT CAST(hour(time) AS INTEGER) AS hour, count(*) AS count FROM logs "
     "WHERE status = 404 GROUP BY 1 ORDER BY 1 NULLS FIRST")
 
@@ -332,7 +332,7 @@ def endpoint_weekday_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.endpoint_weekday_counts(parsed_logs(spark, root))
 
 
-ENDPOINT_WEEKDAY_COUNTS_SQL = _with_logs(
+ENDPOINT_WEEKDAY_COUNTS_SQL = with_parsed_logs(
     "SELECT dayname(time) AS day_of_week, endpoint, count(*) AS count FROM logs "
     "GROUP BY 1, 2 ORDER BY count DESC, endpoint NULLS FIRST, day_of_week NULLS FIRST")
 
@@ -341,7 +341,7 @@ def busiest_endpoint_weekday(spark: SparkSession, root: str) -> DataFrame:
     return reports.busiest_endpoint_weekday(parsed_logs(spark, root), k=1)
 
 
-BUSIEST_ENDPOINT_WEEKDAY_SQL = _with_logs(
+BUSIEST_ENDPOINT_WEEKDAY_SQL = with_parsed_logs(
     "SELECT dayname(time) AS day_of_week, endpoint, count(*) AS count FROM logs "
     "GROUP BY 1, 2 ORDER BY count DESC, endpoint NULLS FIRST, day_of_week NULLS FIRST LIMIT 1")
 
@@ -350,7 +350,7 @@ def top_endpoint_per_weekday(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_endpoint_per_weekday(parsed_logs(spark, root), k=1)
 
 
-TOP_ENDPOINT_PER_WEEKDAY_SQL = _with_logs("""
+TOP_ENDPOINT_PER_WEEKDAY_SQL = with_parsed_logs("""
 SELECT day_of_week, endpoint, count FROM (
   SELECT dayname(time) AS day_of_week, endpoint, count(*) AS count,
     row_number() OVER (PARTITION BY dayname(time) ORDER BY count(*) DESC, endpoint ASC NULLS FIRST) AS rn
@@ -361,7 +361,7 @@ def fewest_not_found_years(spark: SparkSession, root: str) -> DataFrame:
     return reports.fewest_not_found_years(parsed_logs(spark, root), k=10)
 
 
-FEWEST_NOT_FOUND_YEARS_SQL = _with_logs(
+FEWEST_NOT_FOUND_YEARS_SQL = with_parsed_logs(
     "SELECT CAST(year(time) AS INTEGER) AS year, count(*) AS count FROM logs "
     "WHERE status = 404 AND time IS NOT NULL GROUP BY 1 ORDER BY count, year LIMIT 10")
 
@@ -371,7 +371,7 @@ def top_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _top_sql(key: str, k: int, where: str = "TRUE") -> str:
-    return _with_logs(
+    return with_parsed_logs(
         f"SELECT {key}, count(*) AS count FROM logs WHERE {where} GROUP BY 1 "
         f"ORDER BY count DESC, {key} ASC NULLS FIRST LIMIT {k}")
 

@@ -160,3 +160,23 @@ def sink_parquet_batch(spark: SparkSession, root: str) -> DataFrame:
         replay = LogConsumer(out, {ENDPOINT_WEEKDAY: REPORTS[ENDPOINT_WEEKDAY]})
         replay(messages(whole), consumer.batches[0])
     return read_reports(spark, out, ENDPOINT_WEEKDAY, SCHEMAS[ENDPOINT_WEEKDAY])
+
+
+ASSIGNMENTS = "assignments"
+SCHEMAS[ASSIGNMENTS] = _schema(("partition", _I), ("offset", _L), ("host", _S), ("status", _I),
+                               ("method", _S), ("prediction", _I))
+
+
+def stream_cluster_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The clustering consumer: fit k-means once, label the requests of every batch.
+
+    Beside the assignments it writes, per batch, the busiest endpoint and
+    weekday and the ten years with the fewest 404s.
+    """
+    from loglens.streaming.clustering import BatchClusterer
+
+    out = run_folder(spark, "stream-clusters")
+    clusterer = BatchClusterer(f"{out}/_model")
+    consume(spark, topic_stream(spark, root), out, [BUSIEST_ENDPOINT_WEEKDAY, NOT_FOUND_YEARS],
+            extra={ASSIGNMENTS: clusterer})
+    return read_reports(spark, out, ASSIGNMENTS, SCHEMAS[ASSIGNMENTS])

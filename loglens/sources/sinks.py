@@ -26,10 +26,10 @@ def write_report(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 def read_reports(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Every batch folder of report ``name``, with ``batch_id`` from the folder name."""
     full = StructType([StructField("batch_id", LongType()), *schema.fields])
+    from loglens.plans.workspace import path_exists
+
     folder = f"{root.rstrip('/')}/{name}"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(folder).select(*full.fieldNames())
 

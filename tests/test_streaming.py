@@ -88,3 +88,20 @@ def test_replayed_batch_replaces_its_folder(spark, data_root, data):
     once = stream_jobs.stream_endpoint_weekday(spark, root)
     twice = stream_jobs.sink_parquet_batch(spark, root)
     assert_same_rows(twice, [tuple(r) for r in once.collect()])
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_stream_clusters_follow_the_laws(spark, data_root, data):
+    import numpy as np
+
+    from tests.test_clustering import check_kmeans_laws
+    root = f"{data_root}/{data}"
+    got = stream_jobs.stream_cluster_requests(spark, root).toPandas()
+    parsed = {(r.partition, r.offset): r for r in stream_jobs.stream_parse(spark, root).collect()}
+    points = [k for k, r in parsed.items() if r.status is not None and r.method is not None]
+    assert sorted(zip(got.partition, got.offset)) == sorted(points)
+    counts = got.groupby("method").size()
+    order = sorted(counts.index, key=lambda m: (-counts[m], m))
+    index = {m: float(i) for i, m in enumerate(order)}
+    feats = np.array([[s, index[m]] for s, m in zip(got.status, got.method)], dtype=float)
+    check_kmeans_laws(feats, got.prediction.to_numpy(), 4)
