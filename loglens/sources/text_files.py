@@ -30,7 +30,7 @@ RECORD_SEPARATOR = "\x1e"
 
 
 def read_lines(spark: SparkSession, paths: str | Iterable[str],
-               line_sep: str | None = None) -> DataFrame:
+               line_sep: str | None = None, path_col: str = "path") -> DataFrame:
     """One row per line of the files under ``paths``: partition columns, then
     ``path`` (the file), ``line_no`` (1-based) and ``value`` (the line).
 
@@ -41,22 +41,36 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str],
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
     raw = reader.load(paths if isinstance(paths, str) else list(paths))
+    return number_lines(with_file_split(raw, path_col), path_col)
+
+
+def with_file_split(raw: DataFrame, path_col: str = "path") -> DataFrame:
+    """Tag the rows of a text scan with their file and the start of their split.
+
+    Works on a streaming text source too, where the tags have to be taken
+    before the rows reach a ``foreachBatch`` handler.
+    """
     extra = [c for c in raw.columns if c != "value"]
-    tagged = raw.select(
-        *extra,
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-        "value",
-    )
-    splits = (tagged.groupBy("path", "_split")
+    return raw.select(*extra, F.col("_metadata.file_path").alias(path_col),
+                      F.col("_metadata.file_block_start").alias("_split"), "value")
+
+
+def number_lines(tagged: DataFrame, path_col: str = "path") -> DataFrame:
+    """Add ``line_no`` to rows tagged by ``with_file_split``, dropping the split tag.
+
+    ``tagged`` must come straight from a scan (no shuffle in between), so that
+    a partition's rows are in file order.
+    """
+    extra = [c for c in tagged.columns if c not in (path_col, "_split", "value")]
+    rows = tagged.withColumn("_row", F.monotonically_increasing_id())
+    splits = (rows.groupBy(path_col, "_split")
               .agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first")))
-    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(
+    earlier = Window.partitionBy(path_col).orderBy("_split").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = tagged.join(splits.drop("_lines"), ["path", "_split"])
+    numbered = rows.join(splits.drop("_lines"), [path_col, "_split"])
     return numbered.select(
-        *extra, "path",
+        *extra, path_col,
         (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("bigint").alias("line_no"),
         "value",
     )
