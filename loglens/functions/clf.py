@@ -68,18 +68,24 @@ def log_time(line: Column | str) -> Column:
     return time_from_stamp(stamp)
 
 
+# The parts of a ``dd/Mon/yyyy:HH:mm:ss`` stamp, reordered to ``yyyy-Mon-dd HH:mm:ss``.
+STAMP_PARTS = r"^([0-9]{2})/([^/]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+STAMP_TO_ISO = "$3-$2-$1 $4:$5:$6"
+
+
 def time_from_stamp(stamp: Column) -> Column:
-    """Convert ``dd/Mon/yyyy:HH:mm:ss`` text to TIMESTAMP_NTZ, NULL if invalid."""
-    def part(pos: int, length: int) -> Column:
-        return F.substring(stamp, pos, length).try_cast("int")
-
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.nullif(F.array_position(months, F.substring(stamp, 4, 3)), F.lit(0))
-    second = part(19, 2)
-    ts = F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2),
-                                  part(13, 2), part(16, 2), second)
-    # make_timestamp turns second 60 into the next minute; CLF has no leap seconds.
-    return F.when(second < 60, ts)
+    """Convert ``dd/Mon/yyyy:HH:mm:ss`` text to TIMESTAMP_NTZ, NULL if invalid.
+
+    The stamp is referenced once: it is reordered to ISO layout, the month
+    name is replaced by its number, and a ``try_cast`` validates the result
+    (31 Feb, hour 24, second 60 or an unknown month give NULL).  A single
+    reference matters because a filter on ``time`` is evaluated without
+    common-subexpression elimination.
+    """
+    iso = F.regexp_replace(stamp, STAMP_PARTS, STAMP_TO_ISO)
+    for number, name in enumerate(MONTH_ABBREVIATIONS, start=1):
+        iso = F.replace(iso, F.lit(f"-{name}-"), F.lit(f"-{number:02d}-"))
+    return iso.try_cast("timestamp_ntz")
 
 
 def request_parts(line: Column | str) -> Column:

@@ -95,15 +95,17 @@ def daily_requests(logs: DataFrame) -> DataFrame:
 def daily_requests_per_host(logs: DataFrame) -> DataFrame:
     """Requests, distinct hosts and their ratio per day of month.
 
-    One aggregation over one scan gives both counts, so no join of two daily
-    tables is needed.  A NULL host counts as one host.
+    Two grouped counts: requests per (day, host), then per day the sum of
+    those counts (requests) and their number (hosts, a NULL host counting as
+    one).  A hot host is one row per map task after the first partial count,
+    and no join of two daily tables is needed.
     """
     day = calendar.day_of_month(F.col("time"))
-    return (logs.where(F.col("time").isNotNull())
-            .groupBy(day.alias("day"))
-            .agg(F.count(F.lit(1)).alias("total_reqs"),
-                 (F.count_distinct("host") + F.max(F.col("host").isNull().cast("int")))
-                 .cast("bigint").alias("total_hosts"))
+    per_host = (logs.where(F.col("time").isNotNull())
+                .groupBy(day.alias("day"), F.col("host")).agg(F.count(F.lit(1)).alias("n")))
+    return (per_host.groupBy("day")
+            .agg(F.sum("n").cast("bigint").alias("total_reqs"),
+                 F.count(F.lit(1)).alias("total_hosts"))
             .withColumn("avg_reqs", F.try_divide(F.col("total_reqs").cast("double"),
                                                  F.col("total_hosts")))
             .orderBy("day"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new run folder and return it read back.
+
+    This cuts the lineage in one job (a ``checkpoint`` of an uncached plan
+    runs it twice), and the table lives in the shared folder, so losing an
+    executor afterwards costs nothing.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

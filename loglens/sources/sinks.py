@@ -68,24 +68,19 @@ def publish_lines(lines: DataFrame, fmt: str = "kafka", options: dict[str, str]
 def with_sequence(df: DataFrame, order: list[str]) -> DataFrame:
     """Number rows from 1 in the order of ``order`` without a single-task window.
 
-    The rows are range-partitioned and sorted by ``order`` and checkpointed
-    to the shared checkpoint folder, so both passes below see the same
-    partitions; a light pass counts the rows of every partition (one row per
-    partition, so the broadcast is bounded by the partition count), and each
-    row's number is the count of all earlier partitions plus its place in its own.
+    The rows are range-partitioned by ``order`` and written, each partition
+    sorted, to the shared folder; part files are named by partition number,
+    so file-name order is range order.  Rows are then numbered through the
+    files (see ``number_lines``): a light pass counts the rows of every file
+    split, and each row's number is the count of all earlier splits plus its
+    place in its own.
     """
-    from loglens.plans.workspace import checkpoint_root
+    from loglens.plans.workspace import materialize
+    from loglens.sources.text_files import number_lines
 
-    checkpoint_root(df.sparkSession)
     if not order:
         order = df.columns
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = sorted_df.select("*", F.spark_partition_id().alias("_part"),
-                              F.monotonically_increasing_id().alias("_row"))
-    from pyspark.sql import Window
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (tagged.join(F.broadcast(sizes.drop("_n")), "_part")
-            .withColumn("seq", (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
-            .drop("_part", "_row", "_first", "_before"))
+    sorted_df = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order), "sequence")
+    tagged = sorted_df.select("*", F.col("_metadata.file_path").alias("_file"),
+                              F.col("_metadata.file_block_start").alias("_split"))
+    return number_lines(tagged, "_file", out_col="seq", across_files=True).drop("_file")

@@ -55,22 +55,26 @@ def with_file_split(raw: DataFrame, path_col: str = "path") -> DataFrame:
                       F.col("_metadata.file_block_start").alias("_split"), "value")
 
 
-def number_lines(tagged: DataFrame, path_col: str = "path") -> DataFrame:
-    """Add ``line_no`` to rows tagged by ``with_file_split``, dropping the split tag.
-
-    ``tagged`` must come straight from a scan (no shuffle in between), so that
-    a partition's rows are in file order.
+def number_lines(tagged: DataFrame, path_col: str = "path", out_col: str = "line_no",
+                 across_files: bool = False) -> DataFrame:
+    """Add a 1-based row number to rows tagged by ``with_file_split``.
+
+    Numbers restart in every file, or, with ``across_files``, run on through
+    the files in the order of their paths.  ``tagged`` must come straight
+    from a scan (no shuffle in between), so that a partition's rows are in
+    file order.  The split tag is dropped; all other columns are kept.
     """
-    extra = [c for c in tagged.columns if c not in (path_col, "_split", "value")]
     rows = tagged.withColumn("_row", F.monotonically_increasing_id())
     splits = (rows.groupBy(path_col, "_split")
               .agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first")))
-    earlier = Window.partitionBy(path_col).orderBy("_split").rowsBetween(
-        Window.unboundedPreceding, -1)
+    if across_files:
+        earlier = Window.orderBy(path_col, "_split")
+    else:
+        earlier = Window.partitionBy(path_col).orderBy("_split")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     numbered = rows.join(splits.drop("_lines"), [path_col, "_split"])
-    return numbered.select(
-        *extra, path_col,
-        (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("bigint").alias("line_no"),
-        "value",
-    )
+    number = (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("bigint")
+    keep = [c for c in tagged.columns if c not in ("_split", "value")]
+    tail = ["value"] if "value" in tagged.columns else []
+    return numbered.select(*keep, number.alias(out_col), *tail)

@@ -54,3 +54,19 @@ def test_record_separator_keeps_cr_and_lf_inside_lines(spark):
     _write(folder, "c.txt", lines, sep=RECORD_SEPARATOR)
     got = _as_map(read_lines(spark, folder, line_sep=RECORD_SEPARATOR))
     assert got == {("c.txt", i + 1): v for i, v in enumerate(lines)}
+
+
+def test_sequence_numbers_follow_the_order_across_files_and_splits(spark):
+    from pyspark.sql import functions as F
+
+    from loglens.sources.sinks import with_sequence
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"),
+                                  F.lit("x" * 40).alias("pad")).repartition(7)
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "2048")
+    try:
+        got = {r.k: r.seq for r in with_sequence(df, ["k"]).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert got == {k: k + 1 for k in range(5000)}
