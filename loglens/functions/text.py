@@ -12,16 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that separate pieces: space, carriage return, line feed.
-PIECE_SEPARATOR = "[ \r\n]"
+PIECE_SEPARATORS = " \r\n"
 # Everything a cleaned word may not contain.
 NON_WORD_CHARACTER = "[^a-z0-9]"
-# The same, but keeping the separators so that a whole line can be cleaned at once.
-NON_WORD_OR_SEPARATOR = "[^a-z0-9 \r\n]"
+# Runs of characters a cleaned line keeps: word characters and separators.
+KEPT_RUN = "[a-z0-9 \r\n]+"
+
+
+def _cut(line: Column) -> Column:
+    """Cut at every separator.
+
+    CR and LF are first turned into spaces with ``translate`` so that the cut
+    is a one-character ``split``, which Java splits without compiling a
+    pattern for every row.
+    """
+    return F.split(F.translate(line, "\r\n", "  "), " ", -1)
 
 
 def pieces(line: Column | str) -> Column:
     """All pieces of the lower-cased line, empty ones included, in order."""
-    return F.split(F.lower(line), PIECE_SEPARATOR, -1)
+    return _cut(F.lower(line))
 
 
 def clean(piece: Column | str) -> Column:
@@ -29,6 +39,16 @@ def clean(piece: Column | str) -> Column:
     return F.regexp_replace(piece, NON_WORD_CHARACTER, "")
 
 
+def clean_line(line: Column | str) -> Column:
+    """The lower-cased line with every character but a-z, 0-9, space, CR and LF deleted.
+
+    Built as the concatenation of the runs that are kept
+    (``regexp_extract_all`` + ``array_join``), which gives the same text as
+    deleting the rest with ``regexp_replace`` at a fraction of the cost.
+    """
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(KEPT_RUN), 0), "")
+
+
 def cleaned_pieces(line: Column | str) -> Column:
     """The cleaned pieces of a line, position for position equal to ``pieces``.
 
@@ -37,5 +57,4 @@ def cleaned_pieces(line: Column | str) -> Column:
     same positions as cutting first, with one regex pass per line instead of
     one per piece.
     """
-    return F.split(F.regexp_replace(F.lower(line), NON_WORD_OR_SEPARATOR, ""),
-                   PIECE_SEPARATOR, -1)
+    return _cut(clean_line(line))

@@ -14,9 +14,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from loglens.operators.topk import top_k
 RELATIVE_SD = 0.01
 COUNTERS = 2000
 
+# The summary functions run in Python workers; ship them by value so that
+# executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_count(df: DataFrame, col: str, rsd: float = RELATIVE_SD) -> DataFrame:
     """One row: ``count``, the estimated number of distinct non-NULL values of ``col``."""

@@ -42,11 +42,26 @@ WEEKDAY_YEAR_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Reports written at the same time; each is a separate Spark job over the same input.
+CONCURRENT_JOBS = 4
+
+
 def write_all(spark: SparkSession, run: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Write each report and return them together as (report, row) with the row as JSON."""
-    out = []
-    for name, df in tables.items():
+    """Write each report and return them together as (report, row) with the row as JSON.
+
+    The reports are independent jobs, submitted from a few threads at once so
+    that small jobs share the executors instead of queueing behind each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{run}/{name}")
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        list(pool.map(write, tables.items()))
+    out = []
+    for name in tables:
         back = spark.read.parquet(f"{run}/{name}")
         out.append(back.select(F.lit(name).alias("report"),
                                F.to_json(F.struct(*back.columns)).alias("row")))
