@@ -54,16 +54,31 @@ def reduce_counters(counts: pd.Series, counters: int) -> pd.Series:
     return left[left > 0]
 
 
+# Words gathered from Arrow batches before they are counted together.
+CHUNK_WORDS = 1_000_000
+
+
 def _summarize(col: str, counters: int):
     bound = 8 * counters
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table: pd.Series | None = None
-        for pdf in batches:
-            counts = pdf[col].value_counts()
+        chunk: list[pd.Series] = []
+        size = 0
+
+        def fold(table: pd.Series | None) -> pd.Series | None:
+            counts = pd.concat(chunk, ignore_index=True).value_counts()
             table = counts if table is None else table.add(counts, fill_value=0)
-            if len(table) > bound:
-                table = reduce_counters(table, counters)
+            return reduce_counters(table, counters) if len(table) > bound else table
+
+        for pdf in batches:
+            chunk.append(pdf[col])
+            size += len(pdf)
+            if size >= CHUNK_WORDS:
+                table = fold(table)
+                chunk, size = [], 0
+        if chunk:
+            table = fold(table)
         if table is not None and len(table):
             table = reduce_counters(table, counters)
             yield pd.DataFrame({col: table.index.astype(str), "count": table.to_numpy().astype("int64")})
