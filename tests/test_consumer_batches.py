@@ -75,3 +75,56 @@ def test_restart_with_nothing_new_processes_nothing(spark):
     _write_part(topic, "p0.parquet", [(0, LINE_A.encode())], time.time() - 10)
     assert _run(spark, topic, out, checkpoint).batches == [0]
     assert _run(spark, topic, out, checkpoint).batches == []
+
+
+def test_empty_batch_is_skipped(spark):
+    base = tempfile.mkdtemp(prefix="loglens-test-")
+    topic, out, checkpoint = f"{base}/topic", f"{base}/out", f"{base}/_checkpoint"
+    os.makedirs(topic)
+    now = time.time() - 100
+    _write_part(topic, "p0.parquet", [(0, LINE_A.encode())], now)
+    empty = pa.table({"offset": pa.array([], pa.int64()), "partition": pa.array([], pa.int32()),
+                      "timestamp": pa.array([], pa.timestamp("us", tz="UTC")),
+                      "timestamp_type": pa.array([], pa.int32()), "topic": pa.array([], pa.string()),
+                      "key": pa.array([], pa.binary()), "value": pa.array([], pa.binary())})
+    pq.write_table(empty, f"{topic}/p1.parquet")
+    os.utime(f"{topic}/p1.parquet", (now + 10, now + 10))
+    _write_part(topic, "p2.parquet", [(1, LINE_C.encode())], now + 20)
+    consumer = _run(spark, topic, out, checkpoint)
+    assert consumer.batches == [0, 2]
+    got = read_reports(spark, out, S.MESSAGES, S.SCHEMAS[S.MESSAGES])
+    assert sorted(r.batch_id for r in got.collect()) == [0, 2]
+
+
+def test_clusterer_reuses_its_model_after_a_restart(spark):
+    from loglens.streaming.clustering import BatchClusterer
+
+    base = tempfile.mkdtemp(prefix="loglens-test-")
+    topic, out, checkpoint = f"{base}/topic", f"{base}/out", f"{base}/_checkpoint"
+    os.makedirs(topic)
+    now = time.time() - 100
+    # Made-up requests with a few statuses and methods.
+    lines = [f'10.0.0.{i} - - [0{1 + i % 7}/Jul/1995:00:00:01 -0400] "{m} /p{i % 3} HTTP/1.0" {s} 1'
+             for i, (m, s) in enumerate([("GET", 200), ("GET", 404), ("POST", 500), ("GET", 302),
+                                         ("HEAD", 200), ("GET", 200), ("PUT", 403), ("GET", 200)])]
+    _write_part(topic, "p0.parquet", [(i, ln.encode()) for i, ln in enumerate(lines)], now)
+
+    def run():
+        clusterer = BatchClusterer(f"{base}/_model")
+        stream = messages(read_message_stream(spark, fmt="parquet", topic="weblog",
+                                              path=f"{topic}/*.parquet",
+                                              options={"maxFilesPerTrigger": "1"}))
+        S.consume(spark, stream, out, [], extra={S.ASSIGNMENTS: clusterer}, checkpoint=checkpoint)
+        return clusterer
+
+    first = run()
+    assert first.fitted_on == 0
+    _write_part(topic, "p1.parquet", [(100 + i, ln.encode()) for i, ln in enumerate(lines)], now + 10)
+    second = run()
+    assert second.fitted_on is None and second.model is not None
+    got = read_reports(spark, out, S.ASSIGNMENTS, S.SCHEMAS[S.ASSIGNMENTS]).collect()
+    label = {}
+    for r in got:
+        label.setdefault((r.status, r.method), set()).add(r.prediction)
+    assert all(len(v) == 1 for v in label.values())
+    assert {r.batch_id for r in got} == {0, 1}
