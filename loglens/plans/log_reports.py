@@ -4,7 +4,7 @@ Each job reads ``log_lines`` from ``root``, parses every line (copies and
 repeated lines included) and returns one report.  Parsing is a projection, so
 Catalyst prunes it to the fields a report uses, and nothing is cached.
 
-Beside most jobs sits its reference SQL (DuckDB dialect, over the tables as
+Beside most jobs sits its check SQL (DuckDB dialect, over the tables as
 views of the same names): an independent statement of the result, used by the
 tests.  It parses lines its own way, without the Spark code's patterns.
 """

@@ -1,7 +1,7 @@
 """Batch jobs over the text corpus (``text_lines``) and its stop list (``stop_words``).
 
 Every row counts, repeated and empty lines included.  Beside each job sits its
-reference SQL in DuckDB's dialect, an independent statement of the result.
+check SQL in DuckDB's dialect, an independent statement of the result.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with a DuckDB reference statement."""
+"""Row-multiset comparison of a Spark result with an independent DuckDB statement."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every log report against its DuckDB reference statement, on two data sets."""
+"""Every log report against its DuckDB check statement, on two data sets."""
 
 import pytest
 
@@ -45,7 +45,7 @@ CASES = {
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference(spark, data_root, name, data):
+def test_report_matches_sql(spark, data_root, name, data):
     job, sql = CASES[name]
     root = f"{data_root}/{data}"
     assert_same_rows(job(spark, root), duck_rows(root, sql))

@@ -1,4 +1,4 @@
-"""Word-frequency jobs against their DuckDB reference statements."""
+"""Word-frequency jobs against their DuckDB check statements."""
 
 import pytest
 
@@ -19,7 +19,7 @@ CASES = {
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_text_job_matches_reference(spark, data_root, name, data):
+def test_text_job_matches_sql(spark, data_root, name, data):
     job, sql = CASES[name]
     root = f"{data_root}/{data}"
     assert_same_rows(job(spark, root), duck_rows(root, sql))
