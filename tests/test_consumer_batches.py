@@ -46,6 +46,7 @@ def test_marker_batch_stops_the_run_and_restart_resumes(spark):
     topic, out, checkpoint = f"{base}/topic", f"{base}/out", f"{base}/_checkpoint"
     os.makedirs(topic)
     now = time.time() - 100
+    # Made-up messages; b"bad \xff\xfe bytes" is deliberately invalid UTF-8.
     _write_part(topic, "p0.parquet", [(0, LINE_A.encode()), (1, LINE_B.encode()), (2, b""), (3, None),
                                       (4, b"bad \xff\xfe bytes")], now)
     _write_part(topic, "p1.parquet", [(5, b"end_of_file")], now + 10)

@@ -22,6 +22,7 @@ def _as_map(df):
 
 
 def test_plain_gzip_and_multi(spark):
+    # Made-up file contents.
     folder = tempfile.mkdtemp(prefix="loglens-test-")
     plain = [f"line {i} café" for i in range(1, 51)] + ["", "  padded  ", "tab\there"]
     zipped = [f"zipped {i}" for i in range(1, 31)]

@@ -2,6 +2,7 @@
 
 from loglens.operators import words as W
 
+# Made-up corpus lines, one per rule of cutting and cleaning.
 LINES = [
     (1, "Through, the WINDOW!"),
     (2, "well-known café"),
