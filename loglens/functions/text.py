@@ -49,6 +49,15 @@ def clean_line(line: Column | str) -> Column:
     return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(KEPT_RUN), 0), "")
 
 
+def cleaned_words(line: Column | str) -> Column:
+    """The non-empty cleaned pieces of a line, in order, without positions.
+
+    A cleaned line holds only word characters and separators, so its
+    non-empty pieces are exactly its runs of word characters.
+    """
+    return F.regexp_extract_all(clean_line(line), F.lit("[a-z0-9]+"), 0)
+
+
 def cleaned_pieces(line: Column | str) -> Column:
     """The cleaned pieces of a line, position for position equal to ``pieces``.
 

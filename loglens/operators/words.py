@@ -5,9 +5,10 @@ ASCII letters and digits, drop empty pieces and stop words, count, rank.
 Stop words are removed after cleaning, so ``Through,`` is the stop word
 ``through`` while ``don't`` becomes ``dont``, which is not one.
 
-Everything runs as built-in expressions: one ``regexp_replace`` per line,
-``split`` and ``explode`` (a ``Generate`` node), an ``InSet`` filter for the
-stop words, and a partial + final hash aggregate for the counts.
+Everything runs as built-in expressions: two regex passes per line (keep
+the word characters and separators, then take the runs of word characters),
+``explode`` (a ``Generate`` node), an ``InSet`` filter for the stop words,
+and a partial + final hash aggregate for the counts.
 """
 
 from __future__ import annotations
@@ -50,8 +51,7 @@ def clean_tokens(lines: DataFrame, keep: Sequence[str] = ("line_id",),
 
 def words(lines: DataFrame, value: str = "value") -> DataFrame:
     """Cleaned, non-empty words of every line, without positions (for counting)."""
-    return (lines.select(F.explode(text.cleaned_pieces(F.col(value))).alias("word"))
-            .where(F.col("word") != ""))
+    return lines.select(F.explode(text.cleaned_words(F.col(value))).alias("word"))
 
 
 def stop_word_list(stop_words: DataFrame | Iterable[str] | None, col: str = "word") -> list[str] | DataFrame:
