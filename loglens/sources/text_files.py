@@ -12,9 +12,10 @@ file into one task:
 3. a running sum over the splits of a file gives the number of lines before
    each split, and a join puts that offset back on the rows.
 
-The split table has one row per split, so it grows with the data; the join
-is left to the planner, which broadcasts it while it is small and shuffles it
-otherwise.
+The split table has one row per split (a 128 MB split per row by default),
+so it grows with the data, slowly.  It is written to the shared folder once,
+then broadcast to the rows after a row-count check; beyond the bound the join
+shuffles instead.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.joins import broadcast_if_small
+from loglens.plans.workspace import materialize
+
 # The ASCII record separator; a line separator for files whose lines may
 # themselves hold CR or LF characters.
 RECORD_SEPARATOR = "\x1e"
@@ -73,7 +77,8 @@ def number_lines(tagged: DataFrame, path_col: str = "path", out_col: str = "line
         earlier = Window.partitionBy(path_col).orderBy("_split")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = rows.join(splits.drop("_lines"), [path_col, "_split"])
+    splits = materialize(splits.drop("_lines"), "line-splits")
+    numbered = rows.join(broadcast_if_small(splits), [path_col, "_split"])
     number = (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("bigint")
     keep = [c for c in tagged.columns if c not in ("_split", "value")]
     tail = ["value"] if "value" in tagged.columns else []
