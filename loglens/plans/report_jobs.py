@@ -76,7 +76,7 @@ def log_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     lines = log_lines(spark, root)
     parsing.parse_access_log(lines).write.parquet(f"{run}/logs")
     logs = spark.read.parquet(f"{run}/logs")
-    tables = {"quality_audit": quality.quality_audit(lines.select("value"))}
+    tables = {"quality_audit": quality.quality_audit_of_parsed(logs, lines.select("value"))}
     tables.update({name: make(logs) for name, make in TRAFFIC_REPORTS.items()})
     return write_all(spark, run, tables)
 
