@@ -18,9 +18,6 @@ from loglens.operators import parsing, quality, reports
 from loglens.plans.workspace import run_folder
 from loglens.sources.tables import LOG_LINES, read_table
 
-LOG_COLUMNS = ["line_id", *parsing.LOG_FIELDS]
-
-
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LOG_LINES, spread=True)
 

@@ -32,6 +32,7 @@ BUSIEST_ENDPOINT_WEEKDAY = "busiest_endpoint_weekday"
 NOT_FOUND_YEARS = "not_found_years"
 MESSAGES = "messages"
 PARSED = "parsed"
+ASSIGNMENTS = "assignments"
 
 
 
@@ -48,6 +49,8 @@ SCHEMAS = {
     PARSED: _schema(("partition", _I), ("offset", _L), ("host", _S), ("method", _S),
                     ("endpoint", _S), ("protocol", _S), ("status", _I),
                     ("content_size", _L), ("time", TimestampNTZType())),
+    ASSIGNMENTS: _schema(("partition", _I), ("offset", _L), ("host", _S), ("status", _I),
+                         ("method", _S), ("prediction", _I)),
 }
 
 # Per-batch reports of the log consumer: (parsed batch, batch id) -> rows.
@@ -162,10 +165,6 @@ def sink_parquet_batch(spark: SparkSession, root: str) -> DataFrame:
     return read_reports(spark, out, ENDPOINT_WEEKDAY, SCHEMAS[ENDPOINT_WEEKDAY])
 
 
-ASSIGNMENTS = "assignments"
-SCHEMAS[ASSIGNMENTS] = _schema(("partition", _I), ("offset", _L), ("host", _S), ("status", _I),
-                               ("method", _S), ("prediction", _I))
-
 
 def stream_cluster_requests(spark: SparkSession, root: str) -> DataFrame:
     """The clustering consumer: fit k-means once, label the requests of every batch.

@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions.messages import message_text
-from loglens.plans import log_reports, stream_jobs
-from loglens.plans.log_reports import PARSED_LOGS_SQL
-from tests.compare import assert_same_rows, duck_rows
+from loglens.plans import stream_jobs
+from tests.compare import assert_same_rows
 
 DATA = ["sf0.01", "odd"]
 
