@@ -51,29 +51,43 @@ def distinct_count(logs: DataFrame, col: str) -> DataFrame:
     return logs.select(col).distinct().agg(F.count(F.lit(1)).alias("count"))
 
 
-def content_size_stats(logs: DataFrame) -> DataFrame:
-    """Min, max, mean, sample deviation and count of ``content_size`` as one row."""
-    c = F.col("content_size")
-    return logs.agg(
-        F.min(c).alias("min_content_size"),
-        F.max(c).alias("max_content_size"),
-        F.avg(c).alias("mean_content_size"),
-        F.stddev_samp(c).alias("std_content_size"),
-        F.count(c).alias("count_content_size"),
+def column_stats(df: DataFrame, col: str) -> DataFrame:
+    """Min, max, mean, sample deviation and count of ``col`` as one row
+    (``min_<col>``, ``max_<col>``, ``mean_<col>``, ``std_<col>``, ``count_<col>``)."""
+    c = F.col(col)
+    return df.agg(
+        F.min(c).alias(f"min_{col}"),
+        F.max(c).alias(f"max_{col}"),
+        F.avg(c).alias(f"mean_{col}"),
+        F.stddev_samp(c).alias(f"std_{col}"),
+        F.count(c).alias(f"count_{col}"),
     )
 
 
-def describe_content_size(logs: DataFrame) -> DataFrame:
-    """The statistics of ``content_size_stats`` as five (summary, value) rows."""
-    stats = content_size_stats(logs)
-    names = [("count", "count_content_size"), ("mean", "mean_content_size"),
-             ("stddev", "std_content_size"), ("min", "min_content_size"),
-             ("max", "max_content_size")]
+def describe_column(df: DataFrame, col: str) -> DataFrame:
+    """The statistics of ``column_stats`` as five (summary, value) rows, values as DOUBLE.
+
+    Unlike ``DataFrame.describe``, values stay numeric, and the deviation is
+    NULL for a single row.
+    """
+    stats = column_stats(df, col)
+    names = [("count", f"count_{col}"), ("mean", f"mean_{col}"), ("stddev", f"std_{col}"),
+             ("min", f"min_{col}"), ("max", f"max_{col}")]
     rows = [F.struct(F.lit(label).alias("summary"), F.col(c).cast("double").alias("value"))
             for label, c in names]
     return stats.select(F.inline(F.array(*rows)))
 
 
+def content_size_stats(logs: DataFrame) -> DataFrame:
+    """Min, max, mean, sample deviation and count of ``content_size`` as one row."""
+    return column_stats(logs, "content_size")
+
+
+def describe_content_size(logs: DataFrame) -> DataFrame:
+    """The statistics of ``content_size_stats`` as five (summary, value) rows."""
+    return describe_column(logs, "content_size")
+
+
 def host_days(logs: DataFrame) -> DataFrame:
     """Distinct (host, day of month) pairs."""
     return logs.select("host", calendar.day_of_month(F.col("time")).alias("day")).distinct()
