@@ -159,7 +159,7 @@ NULL_LINE_COUNT_SQL = "SELECT count(*) FILTER (WHERE value IS NULL) AS null_line
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.null_counts(parsed_logs(spark, root))
+    return quality.null_counts(parsed_logs(spark, root), parsing.LOG_FIELDS)
 
 
 NULL_COUNTS_SQL = with_parsed_logs("""
