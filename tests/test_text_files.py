@@ -71,3 +71,21 @@ def test_sequence_numbers_follow_the_order_across_files_and_splits(spark):
     finally:
         spark.conf.set(key, old)
     assert got == {k: k + 1 for k in range(5000)}
+
+
+def test_ingest_log_files(spark):
+    from loglens.plans.ingest import ingest_log_files
+
+    # Made-up access-log lines: one well formed, one with CR at the end, one truncated.
+    folder = tempfile.mkdtemp(prefix="loglens-test-")
+    plain = ['a.example.com - - [01/Jul/1995:00:00:01 -0400] "GET /a HTTP/1.0" 200 12\r',
+             "truncated.li"]
+    zipped = ['b.example.com - - [02/Jul/1995:10:00:00 +0530] "POST /b HTTP/1.1" 404 -']
+    _write(folder, "access.log", plain)
+    _write(folder, "old.log.gz", zipped, gz=True)
+    out = tempfile.mkdtemp(prefix="loglens-test-") + "/parsed"
+    rows = {(os.path.basename(r.path), r.line_no): r for r in ingest_log_files(spark, folder, out).collect()}
+    assert set(rows) == {("access.log", 1), ("access.log", 2), ("old.log.gz", 1)}
+    assert (rows[("access.log", 1)].host, rows[("access.log", 1)].content_size) == ("a.example.com", 12)
+    assert rows[("access.log", 2)].status is None
+    assert (rows[("old.log.gz", 1)].method, rows[("old.log.gz", 1)].status) == ("POST", 404)
