@@ -89,3 +89,31 @@ def test_ingest_log_files(spark):
     assert (rows[("access.log", 1)].host, rows[("access.log", 1)].content_size) == ("a.example.com", 12)
     assert rows[("access.log", 2)].status is None
     assert (rows[("old.log.gz", 1)].method, rows[("old.log.gz", 1)].status) == ("POST", 404)
+
+
+def test_log_file_stream_takes_each_file_once_in_time_order(spark):
+    import time
+
+    from loglens.sources.sinks import read_reports
+    from loglens.streaming.consumer import await_consumer, start_consumer
+    from loglens.streaming.files import PARSED_FILES, LogFileParser, log_file_stream
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    # Made-up access-log lines in two files; the gzip one is older.
+    folder = tempfile.mkdtemp(prefix="loglens-test-")
+    now = time.time() - 100
+    newer = _write(folder, "new.log", ['c.example.com - - [03/Jul/1995:00:00:01 -0400] "GET /c HTTP/1.0" 200 3'])
+    older = _write(folder, "old.log.gz", ['a.example.com - - [01/Jul/1995:00:00:01 -0400] "GET /a HTTP/1.0" 200 1',
+                                          'b.example.com - - [02/Jul/1995:00:00:01 -0400] "GET /b HTTP/1.0" 404 2'],
+                   gz=True)
+    os.utime(older, (now, now))
+    os.utime(newer, (now + 10, now + 10))
+    run = tempfile.mkdtemp(prefix="loglens-test-")
+    stream = log_file_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
+    for _ in range(2):
+        await_consumer(start_consumer(stream, LogFileParser(f"{run}/out"), f"{run}/_checkpoint"))
+    schema = StructType([StructField("path", StringType()), StructField("line_no", LongType()),
+                         StructField("endpoint", StringType())])
+    got = read_reports(spark, f"{run}/out", PARSED_FILES, schema).collect()
+    rows = sorted((r.batch_id, os.path.basename(r.path), r.line_no, r.endpoint) for r in got)
+    assert rows == [(0, "old.log.gz", 1, "/a"), (0, "old.log.gz", 2, "/b"), (1, "new.log", 1, "/c")]
