@@ -18,8 +18,9 @@ from loglens.operators import parsing, quality, reports
 from loglens.plans.workspace import run_folder
 from loglens.sources.tables import LOG_LINES, read_table
 
-def log_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LOG_LINES, spread=True)
+def log_lines(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    """The raw lines; ``spread`` for jobs that parse them (see ``read_table``)."""
+    return read_table(spark, root, LOG_LINES, spread=spread)
 
 
 def parsed_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +142,8 @@ FILTER_NON_OK_SQL = with_parsed_logs("SELECT * FROM logs WHERE status <> 200")
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of the raw line table and of the parsed log."""
-    lines = log_lines(spark, root).select("value")
-    logs = parsed_logs(spark, root).drop("line_id")
+    lines = log_lines(spark, root, spread=False).select("value")
+    logs = parsing.parse_access_log(log_lines(spark, root, spread=False), keep=())
     return quality.table_shape(lines, "lines").unionByName(quality.table_shape(logs, "logs"))
 
 
@@ -152,7 +153,7 @@ TABLE_SHAPE_SQL = (
 
 
 def null_line_count(spark: SparkSession, root: str) -> DataFrame:
-    return quality.null_line_count(log_lines(spark, root))
+    return quality.null_line_count(log_lines(spark, root, spread=False))
 
 
 NULL_LINE_COUNT_SQL = "SELECT count(*) FILTER (WHERE value IS NULL) AS null_lines FROM log_lines"
