@@ -11,16 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that separate pieces: space, carriage return, line feed.
-PIECE_SEPARATORS = " \r\n"
-# Everything a cleaned word may not contain.
-NON_WORD_CHARACTER = "[^a-z0-9]"
 # Runs of characters a cleaned line keeps: word characters and separators.
 KEPT_RUN = "[a-z0-9 \r\n]+"
 
 
 def _cut(line: Column) -> Column:
-    """Cut at every separator.
+    """Cut at every separator (space, CR, LF).
 
     CR and LF are first turned into spaces with ``translate`` so that the cut
     is a one-character ``split``, which Java splits without compiling a
@@ -34,11 +30,6 @@ def pieces(line: Column | str) -> Column:
     return _cut(F.lower(line))
 
 
-def clean(piece: Column | str) -> Column:
-    """A piece with every character other than a-z and 0-9 deleted."""
-    return F.regexp_replace(piece, NON_WORD_CHARACTER, "")
-
-
 def clean_line(line: Column | str) -> Column:
     """The lower-cased line with every character but a-z, 0-9, space, CR and LF deleted.
 
