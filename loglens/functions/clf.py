@@ -6,8 +6,8 @@ A CLF line looks like::
 
 Every field is matched on its own, so one malformed field never hides the
 others; a field that does not match is NULL.  All work is done by built-in
-expressions (``regexp_extract``, ``split``, ``try_cast``,
-``try_make_timestamp_ntz``), which stay inside whole-stage code generation.
+expressions (``regexp_extract``, ``split``, ``replace``, ``try_cast``), which
+stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
