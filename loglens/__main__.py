@@ -39,7 +39,7 @@ def main() -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("root", help="folder holding the input tables")
-    parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args()
     spark = SparkSession.builder.appName(f"loglens-{args.job}").getOrCreate()
@@ -47,7 +47,7 @@ def main() -> None:
     if result.isStreaming:
         raise SystemExit(f"{args.job} returns a stream; use it from Python")
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 

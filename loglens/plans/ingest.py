@@ -17,9 +17,10 @@ def ingest_log_files(spark: SparkSession, paths: str | Iterable[str], out: str,
     One row per line of every file (bad lines included), keyed by the file's
     path and the line's number, with the seven parsed fields; written as
     Parquet to ``out`` and returned as read back.  The default separator is
-    LF only, so a CR before it stays part of the line, as stored.
+    LF only, so a CR before it stays part of the line, as stored.  An existing
+    ``out`` is an error: nothing already there is replaced.
     """
     lines = read_lines(spark, paths, line_sep=line_sep)
     keep = [c for c in lines.columns if c != "value"]
-    parse_access_log(lines, keep=keep).write.mode("overwrite").parquet(out)
+    parse_access_log(lines, keep=keep).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

@@ -78,7 +78,7 @@ def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     read back, so later reports can start from typed columns.
     """
     out = f"{run_folder(spark, 'parsed-log')}/logs"
-    parsed_logs(spark, root).write.mode("overwrite").parquet(out)
+    parsed_logs(spark, root).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -164,16 +164,25 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 NULL_COUNTS_SQL = with_parsed_logs("""
-SELECT stage,
+SELECT 'parsed' AS stage,
   count(*) FILTER (WHERE host IS NULL) AS host,
   count(*) FILTER (WHERE method IS NULL) AS method,
   count(*) FILTER (WHERE endpoint IS NULL) AS endpoint,
   count(*) FILTER (WHERE protocol IS NULL) AS protocol,
   count(*) FILTER (WHERE status IS NULL) AS status,
-  count(*) FILTER (WHERE (CASE WHEN stage = 'filled' THEN coalesce(content_size, 0) ELSE content_size END) IS NULL) AS content_size,
+  count(*) FILTER (WHERE content_size IS NULL) AS content_size,
   count(*) FILTER (WHERE time IS NULL) AS time
-FROM logs CROSS JOIN (VALUES ('parsed'), ('filled')) AS s(stage)
-GROUP BY stage""")
+FROM logs
+UNION ALL
+SELECT 'filled',
+  count(*) FILTER (WHERE host IS NULL),
+  count(*) FILTER (WHERE method IS NULL),
+  count(*) FILTER (WHERE endpoint IS NULL),
+  count(*) FILTER (WHERE protocol IS NULL),
+  count(*) FILTER (WHERE status IS NULL),
+  count(*) FILTER (WHERE coalesce(content_size, 0) IS NULL),
+  count(*) FILTER (WHERE time IS NULL)
+FROM logs""")
 
 
 def log_quality_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -197,9 +206,10 @@ LOG_QUALITY_AUDIT_SQL = with_parsed_logs("""
   UNION ALL SELECT 'content_size', count(*) FILTER (WHERE content_size IS NULL) FROM logs
   UNION ALL SELECT 'time', count(*) FILTER (WHERE time IS NULL) FROM logs
 )
-SELECT "column", rows, nulls,
-  CASE WHEN "column" = 'content_size' THEN 0 ELSE nulls END AS nulls_after_fill, incomplete
-FROM nulls CROSS JOIN totals""")
+SELECT "column", (SELECT rows FROM totals) AS rows, nulls,
+  CASE WHEN "column" = 'content_size' THEN 0 ELSE nulls END AS nulls_after_fill,
+  (SELECT incomplete FROM totals) AS incomplete
+FROM nulls""")
 
 
 def content_size_stats(spark: SparkSession, root: str) -> DataFrame:

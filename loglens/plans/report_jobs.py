@@ -56,7 +56,7 @@ def write_all(spark: SparkSession, run: str, tables: Mapping[str, DataFrame]) ->
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        df.write.mode("overwrite").parquet(f"{run}/{name}")
+        df.write.parquet(f"{run}/{name}")
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
         list(pool.map(write, tables.items()))
