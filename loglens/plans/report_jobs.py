@@ -28,6 +28,7 @@ TRAFFIC_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "top_hosts": lambda logs: reports.top_hosts(logs, 10),
     "top_endpoints": lambda logs: reports.top_endpoints(logs, 20),
     "top_error_endpoints": lambda logs: reports.top_error_endpoints(logs, 10),
+    "daily_requests": reports.daily_requests,
     "daily_unique_hosts": reports.daily_unique_hosts,
     "daily_requests_per_host": reports.daily_requests_per_host,
     "not_found_count": reports.not_found_count,
