@@ -55,6 +55,15 @@ class _Powers:
 _POWERS, _INVERSES = _Powers(_BASE), _Powers(_BASE_INVERSE)
 
 
+def powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the base of running hashes."""
+    return _POWERS.upto(n)
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    return _INVERSES.upto(n)
+
+
 def window_hash(units: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive unit hashes, by doubling.
 
