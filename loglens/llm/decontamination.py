@@ -154,6 +154,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     return found
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no passage of the benchmark."""
+    row = F.xxhash64(key, text)
+    found = find_passages(docs.select(row.alias("found"), F.col(text).alias("text")), benchmark, key="found")
+    return docs.join(found.select("found").distinct(), row == F.col("found"), "left_anti")
+
+
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of the benchmark that a document holds, exactly or with a few edits."""
     return find_passages(read_table(spark, root, "documents", spread=True), read_table(spark, root, "benchmark"))

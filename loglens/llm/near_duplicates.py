@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm import textarrays as A
@@ -123,17 +123,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shared * 100 >= (F.size("u_set") + F.size("v_set") - shared) * percent).select("u", "v")
 
 
-def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          words: int = 3, percent: int = 85) -> DataFrame:
-    """Return ``key``, n_shingles, component_id and kept for every row of ``docs``.
-
-    Words are runs without ASCII white space, A-Z in lower case.  Texts are linked if the shared
-    part of their shingle sets is at least ``percent`` of the union; ``component_id`` is the
-    smallest key reachable over links, and ``kept`` marks the rows that have it.  A text without
-    words, or NULL, has an empty set and no links.  Rows with NULL or repeated keys stay; a NULL
-    key is never the smallest, and a group of NULL keys alone has a NULL component and is kept.
-    """
-    docs = docs.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """row, key, n_shingles and part (NULL for an empty set) of every row of ``docs`` (row, key, text)."""
     profiles = materialize(_profiles(docs, words, chunks_for(percent / 100)), "near-duplicate-profiles")
     entries = profiles.select(F.explode("entries").alias("entry"), "node")
     shared = entries.groupBy("entry").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
@@ -160,14 +151,44 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     more = _linked(rest, sets, percent)
     labels = connected_components(links.union(more))
 
-    placed = profiles.drop("row", "entries").join(labels, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    least = placed.where("node is not null").groupBy("part").agg(F.min("key").alias("least"))
+    return (profiles.join(labels, "node", "left")
+            .select("row", "key", "n_shingles", F.coalesce("component", "node").alias("part")))
+
+def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                          words: int = 3, percent: int = 85) -> DataFrame:
+    """Return ``key``, n_shingles, component_id and kept for every row of ``docs``.
+
+    Words are runs without ASCII white space, A-Z in lower case.  Texts are linked if the shared
+    part of their shingle sets is at least ``percent`` of the union; ``component_id`` is the
+    smallest key reachable over links, and ``kept`` marks the rows that have it.  A text without
+    words, or NULL, has an empty set and no links.  Rows with NULL or repeated keys stay; a NULL
+    key is never the smallest, and a group of NULL keys alone has a NULL component and is kept.
+    """
+    docs = docs.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    placed = _grouped(docs, words, percent)
+    least = placed.where("part is not null").groupBy("part").agg(F.min("key").alias("least"))
     component = F.when(F.col("part").isNull(), F.col("key")).otherwise(F.col("least"))
     return placed.join(least, "part", "left").select(
         F.col("key").alias(key), "n_shingles", component.alias("component_id"),
         F.col("key").eqNullSafe(component).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                         words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that with the smallest key.
+
+    Groups are those of ``group_near_duplicates``.  Texts without words all stay.
+    """
+    row = F.xxhash64(key, text)
+    placed = _grouped(docs.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text")), words, percent)
+    order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")
+    best = placed.where("part is not null").groupBy("part").agg(F.min(order)["row"].alias("best"))
+    stay = best.select("best").union(placed.where("part is null").select("row").distinct())
+    copy = F.row_number().over(Window.partitionBy("best").orderBy("best"))
+    found = docs.join(stay, row == F.col("best")).withColumn("copy", copy)
+    return found.where((F.col("copy") == 1) | ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents by their three-word shingles, at a similarity of 0.85."""
     return group_near_duplicates(read_table(spark, root, "documents"))
