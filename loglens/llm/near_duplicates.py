@@ -8,7 +8,7 @@ each chunk is indexed once for every place where that one error may be.  Documen
 index are candidates, and links are confirmed on the full sets.
 
 A group of near copies would meet in all pairs.  So each document is first compared with the
-smallest one it meets, confirmed links are contracted to components, and only documents of
+one it meets that meets most others, confirmed links are contracted to components, and only documents of
 different components that still share an index entry are compared in pairs.
 """
 
@@ -29,6 +29,8 @@ from loglens.sources.tables import read_table
 
 CHUNK_SLOTS = 6
 MISSED = 1e-5
+STAR_ROUNDS = 2
+RARE = 16
 
 
 def chunks_for(similarity: float) -> int:
@@ -123,6 +125,43 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shared * 100 >= (F.size("u_set") + F.size("v_set") - shared) * percent).select("u", "v")
 
 
+def _stars(placed: DataFrame) -> DataFrame:
+    """Pairs (u, v) of each node with the weightiest node of another part that it meets."""
+    centre = placed.groupBy("entry").agg(F.max(F.struct("weight", "node", "part")).alias("centre"))
+    return (placed.join(centre, "entry").where(F.col("part") != F.col("centre.part"))
+            .groupBy(F.col("node").alias("u")).agg(F.max("centre")["node"].alias("v")))
+
+
+def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) across components that can still be linked, for (entry, node, part).
+
+    Two linked sets share a shingle among the first of each, in an order that puts rare shingles
+    first and leaves out as many as a linked set must share.  Either one such shingle is rare, so
+    that few pairs share it, or all that the two share is frequent.  Then neither may have fewer
+    frequent shingles than a link needs, which rules out copies that each differ in their own way.
+    """
+    parts = placed.select("node", "part").distinct()
+    here = sets.join(parts, "node").select("node", "part", F.explode("shingles").alias("shingle"))
+    often = here.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    own = Window.partitionBy("node")
+    here = materialize(here.join(often, "shingle", "left").select(
+        "node", "part", "shingle", "times", F.count("*").over(own).alias("size"),
+        F.row_number().over(own.orderBy(F.coalesce("times", F.lit(1)), "shingle")).alias("rank")), "near-duplicate-shingles")
+    rare = here.where((F.col("times") <= RARE) & (F.col("rank") * 100 <= F.col("size") * (100 - percent) + 100))
+
+    def two(rows: DataFrame, on: str, *more: str) -> DataFrame:
+        sides = [rows.select(on, *(F.col(x).alias(f"{x}_{k}") for x in ("node", "part", "size", *more))) for k in "uv"]
+        alike = [F.col(f"size_{a}") * 100 >= F.col(f"size_{b}") * percent for a, b in ("uv", "vu")]
+        return sides[0].join(sides[1], on).where((F.col("part_u") < F.col("part_v")) & alike[0] & alike[1])
+
+    frequent = here.groupBy("node").agg(F.first("size").alias("size"), F.count_if(F.col("times") > RARE).alias("frequent"))
+    able = F.col("frequent") * 100 >= F.col("size") * percent
+    shared = two(placed.join(frequent.where(able), "node"), "entry", "frequent").where(
+        F.least("frequent_u", "frequent_v") * (100 + percent) >= (F.col("size_u") + F.col("size_v")) * percent)
+    pairs = [x.select(F.col("node_u").alias("u"), F.col("node_v").alias("v")) for x in (two(rare, "shingle"), shared)]
+    return pairs[0].union(pairs[1]).distinct()
+
+
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """row, key, n_shingles and part (NULL for an empty set) of every row of ``docs`` (row, key, text)."""
     profiles = materialize(_profiles(docs, words, chunks_for(percent / 100)), "near-duplicate-profiles")
@@ -135,19 +174,19 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     found = docs.select("row", "text").join(rows, "row").select("node", "text")
     sets = materialize(_sets(found, words).dropDuplicates(["node"]), "near-duplicate-sets")
 
-    stars = meets.where("least < node").groupBy("node").agg(F.min("least").alias("v")).withColumnRenamed("node", "u")
-    links = materialize(_linked(stars, sets, percent), "near-duplicate-links")
-    labels = connected_components(links)
-    # What still meets across components: every such pair is compared.
-    placed = meets.join(labels, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("part"))
-    open_entries = placed.groupBy("entry").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("entry")
-    placed = materialize(placed.join(open_entries, "entry"), "near-duplicate-rest")
-    sizes = sets.select("node", F.size("shingles").alias("size"))
-    placed = placed.join(sizes, "node")
-    one = placed.select("entry", F.col("node").alias("u"), F.col("part").alias("p"), F.col("size").alias("s"))
-    two = placed.select("entry", F.col("node").alias("v"), F.col("part").alias("q"), F.col("size").alias("t"))
-    near = (F.col("p") < F.col("q")) & (F.col("s") * 100 >= F.col("t") * percent) & (F.col("t") * 100 >= F.col("s") * percent)
-    rest = one.join(two, "entry").where(near).select("u", "v").distinct()
+    # The text that copies were made from meets most others, so it links most of its group at once.
+    weight = meets.join(meets.groupBy("entry").agg(F.count("*").alias("size")), "entry").groupBy("node").agg(F.sum("size").alias("weight"))
+    meets = materialize(meets.join(weight, "node").select("entry", "node", "weight"), "near-duplicate-index")
+    links, placed = None, meets.withColumn("part", F.col("node"))
+    for _ in range(STAR_ROUNDS):
+        found = _linked(_stars(placed), sets, percent)
+        links = materialize(found if links is None else links.union(found), "near-duplicate-links")
+        labels = connected_components(links)
+        placed = meets.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+        # Entries within one component are settled.
+        mixed = placed.groupBy("entry").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("entry")
+        placed = materialize(placed.join(mixed, "entry"), "near-duplicate-rest")
+    rest = _possible(placed, sets, percent)
     more = _linked(rest, sets, percent)
     labels = connected_components(links.union(more))
 
