@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m loglens top_hosts /data/weblogs                 # prints the result
-    spark-submit -m loglens top_hosts /data/weblogs --out /reports/top_hosts
+    python -m loglens top_hosts /data/weblogs                 # prints the result
+    python -m loglens top_hosts /data/weblogs --out /reports/top_hosts
 
 ``root`` is the folder holding the input tables as ``<table>.parquet``.
 """

@@ -2,35 +2,20 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): a few
   kilobytes per group, unaffected by repeated rows.
-* Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al.,
-  "Mergeable Summaries", PODS 2012).  Each task keeps at most ``counters``
-  word counters: it counts a batch of words with pandas, and whenever its
-  table grows past a bound it subtracts the (counters+1)-th largest count
-  from every counter and drops those left at zero or below.  Summaries of all
-  tasks are added up by a grouped sum.  An estimate never exceeds the true
-  count and falls short of it by at most N / (counters + 1), N being the
-  number of words, so with 2,000 counters every estimate is within 0.05% of N.
+* Frequent values use ``approx_top_k``, a mergeable sketch of at most
+  ``counters`` values per task.  With 10,000 counters an estimate is within
+  0.05% of the number of values counted.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import calendar
-from loglens.operators.topk import top_k
 
 RELATIVE_SD = 0.01
-COUNTERS = 2000
-
-# The summary functions run in Python workers; ship them by value so that
-# executors need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+COUNTERS = 10_000
 
 
 def approx_distinct_count(df: DataFrame, col: str, rsd: float = RELATIVE_SD) -> DataFrame:
@@ -45,54 +30,9 @@ def approx_daily_distinct_hosts(logs: DataFrame, rsd: float = RELATIVE_SD) -> Da
             .orderBy(F.col("day").asc_nulls_first()))
 
 
-def reduce_counters(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction to at most ``counters`` positive counters."""
-    if len(counts) <= counters:
-        return counts
-    threshold = counts.nlargest(counters + 1).iloc[-1]
-    left = counts - threshold
-    return left[left > 0]
-
-
-# Words gathered from Arrow batches before they are counted together.
-CHUNK_WORDS = 1_000_000
-
-
-def _summarize(col: str, counters: int):
-    bound = 8 * counters
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table: pd.Series | None = None
-        chunk: list[pd.Series] = []
-        size = 0
-
-        def fold(table: pd.Series | None) -> pd.Series | None:
-            counts = pd.concat(chunk, ignore_index=True).value_counts()
-            table = counts if table is None else table.add(counts, fill_value=0)
-            return reduce_counters(table, counters) if len(table) > bound else table
-
-        for pdf in batches:
-            chunk.append(pdf[col])
-            size += len(pdf)
-            if size >= CHUNK_WORDS:
-                table = fold(table)
-                chunk, size = [], 0
-        if chunk:
-            table = fold(table)
-        if table is not None and len(table):
-            table = reduce_counters(table, counters)
-            yield pd.DataFrame({col: table.index.astype(str), "count": table.to_numpy().astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str = "word", counters: int = COUNTERS) -> DataFrame:
-    """Estimated counts of the frequent values of ``col``; at most counters x tasks rows."""
-    summaries = df.select(col).mapInPandas(_summarize(col, counters), f"{col} string, count long")
-    return summaries.groupBy(col).agg(F.sum("count").cast("bigint").alias("count"))
-
-
 def approx_top_values(df: DataFrame, col: str = "word", k: int = 100,
                       counters: int = COUNTERS) -> DataFrame:
-    """The ``k`` values with the highest estimated counts; ties by value."""
-    return top_k(heavy_hitters(df, col, counters), "count", [col], k)
+    """The ``k`` values of ``col`` with the highest estimated counts, most frequent first."""
+    top = F.call_function("approx_top_k", F.col(col), F.lit(k), F.lit(counters))
+    return (df.where(F.col(col).isNotNull()).agg(top.alias("top")).select(F.inline("top").alias(col, "count"))
+            .orderBy(F.col("count").desc(), col))

@@ -148,24 +148,25 @@ def consume_log_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_reports(spark, out, ENDPOINT_WEEKDAY, SCHEMAS[ENDPOINT_WEEKDAY])
 
 
+class ReplayedConsumer(LogConsumer):
+    """A consumer that handles every batch twice, as a restart does with an uncommitted one."""
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        LogConsumer(self.out_root, self.reports, self.end_marker)(batch, batch_id)
+        super().__call__(batch, batch_id)
+
+
 def sink_parquet_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Per-batch report folders, with the first batch written a second time.
+    """Per-batch report folders, with every batch written a second time.
 
-    The consumer runs once; then its handler is run again on the same
-    messages as batch 0, the way a restart replays an uncommitted batch.  The
-    folder of batch 0 is replaced, so the report reads back as from one run.
+    The second write replaces the folder of its batch, so the report reads back as from one run.
     """
     out = run_folder(spark, "sink-parquet-batch")
-    consumer = consume(spark, topic_stream(spark, root), out, [ENDPOINT_WEEKDAY])
-    if len(consumer.batches) == 1:
-        # The table was read as one batch, so the table itself is that batch's input.
-        whole = spark.read.parquet(table_path(root, LOG_MESSAGES)).where(F.col("topic") == TOPIC)
-        replay = LogConsumer(out, {ENDPOINT_WEEKDAY: REPORTS[ENDPOINT_WEEKDAY]})
-        replay(messages(whole), consumer.batches[0])
+    consumer = ReplayedConsumer(out, {ENDPOINT_WEEKDAY: REPORTS[ENDPOINT_WEEKDAY]})
+    await_consumer(start_consumer(topic_stream(spark, root), consumer, f"{out}/_checkpoint", None), consumer)
     return read_reports(spark, out, ENDPOINT_WEEKDAY, SCHEMAS[ENDPOINT_WEEKDAY])
 
 
-
 def stream_cluster_requests(spark: SparkSession, root: str) -> DataFrame:
     """The clustering consumer: fit k-means once, label the requests of every batch.
 

@@ -8,7 +8,9 @@ file into one task:
 
 1. each row is tagged with its file, the start of its split and a row id that
    grows by one inside a partition (``monotonically_increasing_id``);
-2. a light first pass counts the lines of every split (one row per split);
+2. the tagged rows are written to the shared folder once, because a second scan
+   may cut the files into other splits, and the lines of every split are counted
+   from that table (one row per split);
 3. a running sum over the splits of a file gives the number of lines before
    each split, and a join puts that offset back on the rows.
 
@@ -68,7 +70,7 @@ def number_lines(tagged: DataFrame, path_col: str = "path", out_col: str = "line
     from a scan (no shuffle in between), so that a partition's rows are in
     file order.  The split tag is dropped; all other columns are kept.
     """
-    rows = tagged.withColumn("_row", F.monotonically_increasing_id())
+    rows = materialize(tagged.withColumn("_row", F.monotonically_increasing_id()), "tagged-lines")
     splits = (rows.groupBy(path_col, "_split")
               .agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first")))
     if across_files:

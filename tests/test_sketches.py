@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from loglens.operators.sketches import approx_top_values, reduce_counters
+from loglens.operators.sketches import approx_top_values
 from loglens.plans import log_reports as L
 from loglens.plans import sketch_jobs as SJ
 from loglens.plans import text_reports as T
@@ -60,10 +60,4 @@ def test_bounds_hold_with_few_counters_on_a_skewed_stream(spark):
     n = len(words)
     est = {r.word: r["count"] for r in approx_top_values(df, "word", 20, counters=1000).collect()}
     for w, c in est.items():
-        assert exact[w] - n / 1001 <= c <= exact[w]
-
-
-def test_reduce_counters_keeps_at_most_m():
-    s = pd.Series({"a": 10, "b": 7, "c": 3, "d": 3, "e": 1})
-    out = reduce_counters(s, 2)
-    assert out.to_dict() == {"a": 7, "b": 4}
+        assert abs(c - exact[w]) <= n / 1001

@@ -4,6 +4,7 @@ import gzip
 import os
 import tempfile
 
+from loglens.sources.sinks import with_sequence
 from loglens.sources.text_files import RECORD_SEPARATOR, read_lines
 
 
@@ -60,7 +61,6 @@ def test_record_separator_keeps_cr_and_lf_inside_lines(spark):
 def test_sequence_numbers_follow_the_order_across_files_and_splits(spark):
     from pyspark.sql import functions as F
 
-    from loglens.sources.sinks import with_sequence
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"),
                                   F.lit("x" * 40).alias("pad")).repartition(7)
     key = "spark.sql.files.maxPartitionBytes"
@@ -117,3 +117,19 @@ def test_log_file_stream_takes_each_file_once_in_time_order(spark):
     got = read_reports(spark, f"{run}/out", PARSED_FILES, schema).collect()
     rows = sorted((r.batch_id, os.path.basename(r.path), r.line_no, r.endpoint) for r in got)
     assert rows == [(0, "old.log.gz", 1, "/a"), (0, "old.log.gz", 2, "/b"), (1, "new.log", 1, "/c")]
+
+
+def test_no_line_is_lost_when_later_scans_split_files_differently(spark):
+    folder = tempfile.mkdtemp(prefix="loglens-test-")
+    lines = [f"{i:05d} some words" for i in range(1, 5001)]
+    _write(folder, "big.log", lines)
+    key, old = "spark.sql.files.minPartitionNum", spark.conf.get("spark.sql.files.minPartitionNum", None)
+    try:
+        spark.conf.set(key, "4")
+        numbered = read_lines(spark, folder)
+        ordered = with_sequence(spark.createDataFrame([(x,) for x in lines], "value string"), ["value"])
+        spark.conf.set(key, "7")
+        assert _as_map(numbered) == {("big.log", i + 1): v for i, v in enumerate(lines)}
+        assert {r.seq: r.value for r in ordered.collect()} == {i + 1: v for i, v in enumerate(lines)}
+    finally:
+        spark.conf.unset(key) if old is None else spark.conf.set(key, old)
