@@ -36,6 +36,8 @@ REQUEST_PATTERN = r'(?s)^(?>.*?\] ")([^ "]+ [^ "]+(?: [^ "]+)?)"'
 STATUS_PATTERN = r'" ([0-9]{3})(?: |\z)'
 # The size: the digits after that first status and one space.
 CONTENT_SIZE_PATTERN = r'(?s)^(?>.*?" [0-9]{3} )([0-9]+)(?: |\z)'
+# The first of two quoted texts that close the line.
+REFERER_PATTERN = r' "([^"]*)" "[^"]*"\z'
 
 
 def _col(c: Column | str) -> Column:
@@ -114,6 +116,11 @@ def content_size(line: Column | str) -> Column:
     return _extract(strip_line(line), CONTENT_SIZE_PATTERN).try_cast("bigint")
 
 
+def referer(line: Column | str) -> Column:
+    """The referring page of a line that ends in "referer" "user-agent"; none or '-' gives NULL."""
+    return F.nullif(_extract(strip_line(line), REFERER_PATTERN), F.lit("-"))
+
+
 # Output columns of a parsed log row, in order.
 LOG_FIELDS = ["host", "method", "endpoint", "protocol", "status", "content_size", "time"]
 

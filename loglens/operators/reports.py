@@ -8,11 +8,12 @@ shuffle, not one row per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import calendar
 from loglens.operators.topk import key_order, ranked, top_k, top_k_per_group, top_values
+from loglens.plans.workspace import materialize
 
 NOT_FOUND = 404
 OK = 200
@@ -184,3 +185,40 @@ def top_error_endpoints(logs: DataFrame, k: int = 10) -> DataFrame:
 
 def top_not_found(logs: DataFrame, key: str, k: int = 20) -> DataFrame:
     return top_values(with_status(logs, NOT_FOUND), key, k)
+
+
+def broken_links(logs: DataFrame) -> DataFrame:
+    """404 responses per missing endpoint and the page that links to it (``referer``)."""
+    linked = with_status(logs).where(F.col("endpoint").isNotNull() & F.col("referer").isNotNull())
+    return linked.groupBy("endpoint", "referer").agg(
+        F.count(F.lit(1)).alias("count"), F.max("time").alias("last_time"))
+
+
+def host_visits(logs: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Visits of each host: its requests with no gap longer than ``pause``.
+
+    Requests are first put together within each hour, so that a host with a large share of the
+    log is spread over many tasks.  What is then joined across hours is one row per stretch.
+    """
+    gap = F.expr(f"INTERVAL {pause}")
+    hourly = Window.partitionBy("host", F.date_trunc("hour", "time")).orderBy("time")
+    overall = Window.partitionBy("host").orderBy("begun")
+
+    def first_of(start: str, before: Column) -> Column:
+        new = before.isNull() | (F.col(start) > before + gap)
+        return F.when(new, F.col(start)).alias("first")
+
+    known = logs.where(F.col("host").isNotNull() & F.col("time").isNotNull())
+    moments = known.groupBy("host", "time", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
+    moments = moments.select("*", first_of("time", F.lag("time").over(hourly)))
+    moments = moments.withColumn("begun", F.max("first").over(hourly))
+    stretches = materialize(moments.groupBy("host", "begun", "endpoint").agg(
+        F.sum("requests").alias("requests"), F.max("time").alias("ended")), "visit-stretches")
+
+    spans = stretches.groupBy("host", "begun").agg(F.max("ended").alias("ended"))
+    spans = spans.select("host", "begun", first_of("begun", F.lag("ended").over(overall)))
+    spans = spans.select("host", "begun", F.max("first").over(overall).alias("started"))
+    return (stretches.join(spans, ["host", "begun"]).groupBy("host", "started", "endpoint")
+            .agg(F.max("ended").alias("ended"), F.sum("requests").alias("requests"))
+            .groupBy("host", "started").agg(F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
+                                            F.count("endpoint").alias("endpoints")))

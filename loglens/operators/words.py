@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import text
+from loglens.operators.joins import broadcast_if_small
 from loglens.operators.topk import top_k
 
 # Stop lists longer than this are applied with an anti join instead of an
@@ -49,9 +50,9 @@ def clean_tokens(lines: DataFrame, keep: Sequence[str] = ("line_id",),
             .withColumn("pos", (F.col("pos") + 1).cast("int")))
 
 
-def words(lines: DataFrame, value: str = "value") -> DataFrame:
+def words(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned, non-empty words of every line, without positions (for counting)."""
-    return lines.select(F.explode(text.cleaned_words(F.col(value))).alias("word"))
+    return lines.select(*keep, F.explode(text.cleaned_words(F.col(value))).alias("word"))
 
 
 def stop_word_list(stop_words: DataFrame | Iterable[str] | None, col: str = "word") -> list[str] | DataFrame:
@@ -87,6 +88,19 @@ def word_counts(words_df: DataFrame, col: str = "word") -> DataFrame:
     return words_df.groupBy(col).count()
 
 
+def word_weights(counts: DataFrame, total: int) -> DataFrame:
+    """Add ``documents`` (rows with the word) and the TF-IDF ``weight`` to (document, word, count) rows.
+
+    ``total`` is the number of documents.  A word of every document weighs 0.  The table of words
+    is broadcast while it is small; beyond that, adaptive execution splits a frequent word's rows.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    weight = F.col("count") * F.log(F.lit(total + 1.0) / (F.col("documents") + 1))
+    rest = [c for c in counts.columns if c not in ("word", "count")]
+    return counts.join(broadcast_if_small(spread), "word").select(
+        *rest, "word", "count", "documents", weight.alias("weight"))
+
+
 def top_words(words_df: DataFrame, k: int = 100, min_length: int | None = None) -> DataFrame:
     counts = word_counts(words_df)
     if min_length is not None:

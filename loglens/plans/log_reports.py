@@ -11,9 +11,12 @@ tests.  It parses lines its own way, without the Spark code's patterns.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import clf
 from loglens.operators import parsing, quality, reports
 from loglens.plans.workspace import run_folder
 from loglens.sources.tables import LOG_LINES, read_table
@@ -413,3 +416,71 @@ def top_not_found_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 TOP_NOT_FOUND_HOSTS_SQL = _top_sql("host", 20, "status = 404")
+
+
+def host_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's visits: requests at most 30 minutes apart."""
+    return reports.host_visits(parsed_logs(spark, root))
+
+
+HOST_VISITS_SQL = with_parsed_logs("""
+, marked AS (
+  SELECT *, coalesce(time > lag(time) OVER w + INTERVAL 1800 SECONDS, true) AS opens
+  FROM logs WHERE host IS NOT NULL AND time IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY time, line_id)
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY host ORDER BY time, line_id ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT host, min(time) AS started, max(time) AS ended, count(*) AS requests, count(DISTINCT endpoint) AS endpoints
+FROM numbered GROUP BY host, visit""")
+
+
+def broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Missing endpoints with the pages that link to them."""
+    lines = log_lines(spark, root).withColumn("referer", clf.referer("value"))
+    return reports.broken_links(parsing.parse_access_log(lines, keep=["referer"]))
+
+
+BROKEN_LINKS_SQL = with_parsed_logs(r"""
+, quoted AS (
+  SELECT line_id, string_split(trim(value, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12)), '"') AS q
+  FROM log_lines
+), linked AS (
+  SELECT line_id, q[-4] AS referer FROM quoted
+  WHERE len(q) >= 5 AND q[-1] = '' AND q[-3] = ' ' AND q[-5] LIKE '% ' AND q[-4] NOT IN ('', '-'))
+SELECT endpoint, referer, count(*) AS count, max(time) AS last_time
+FROM logs JOIN linked USING (line_id) WHERE status = 404 AND endpoint IS NOT NULL GROUP BY ALL""")
+
+
+# Report, the column it counts by, and its count column.
+STORED_REPORTS = {
+    "status_frequency": (reports.status_frequency, "status", "count"),
+    "top_hosts": (reports.top_hosts, "host", "count"),
+    "top_endpoints": (reports.top_endpoints, "endpoint", "count"),
+    "top_error_endpoints": (reports.top_error_endpoints, "endpoint", "count"),
+    "top_not_found_endpoints": (lambda logs: reports.top_not_found(logs, "endpoint"), "endpoint", "count"),
+    "top_not_found_hosts": (lambda logs: reports.top_not_found(logs, "host"), "host", "count"),
+    "daily_requests": (reports.daily_requests, "day", "total_reqs"),
+    "daily_unique_hosts": (reports.daily_unique_hosts, "day", "count"),
+    "not_found_by_hour": (reports.not_found_by_hour, "hour", "count"),
+    "top_endpoint_per_weekday": (reports.top_endpoint_per_weekday, "endpoint", "count"),
+    "fewest_not_found_years": (reports.fewest_not_found_years, "year", "count"),
+}
+
+
+def reports_of_parsed_log(logs: DataFrame) -> DataFrame:
+    """The reports of a stored parsed log as (report, day_of_week, item, count) rows.
+
+    ``logs`` is a table that ``parse_access_log`` or ``ingest_log_files`` wrote; no line is parsed.
+    """
+    def rows(name: str) -> DataFrame:
+        report, item, count = STORED_REPORTS[name]
+        found = report(logs)
+        day = F.col("day_of_week") if "day_of_week" in found.columns else F.lit(None)
+        return found.select(F.lit(name).alias("report"), day.cast("string").alias("day_of_week"),
+                            F.col(item).cast("string").alias("item"), F.col(count).alias("count"))
+
+    return functools.reduce(DataFrame.union, map(rows, STORED_REPORTS))
+
+
+def report_parsed_log(spark: SparkSession, root: str) -> DataFrame:
+    """Parse and store the log once, then take every report from the stored table."""
+    return reports_of_parsed_log(parse_access_log(spark, root))

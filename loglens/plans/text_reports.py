@@ -6,10 +6,13 @@ check SQL in DuckDB's dialect, an independent statement of the result.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import words as W
-from loglens.sources.tables import STOP_WORDS, TEXT_LINES, read_table
+from loglens.plans.workspace import materialize
+from loglens.sources.tables import DOCUMENTS, STOP_WORDS, TEXT_LINES, read_table
 
 TOP_K = 100
 LONG_WORD_LENGTH = 7
@@ -100,3 +103,35 @@ SELECT list, CAST(rank AS INTEGER) AS rank, word, count FROM (
   UNION ALL
   SELECT 'long', row_number() OVER (ORDER BY count DESC, word), word, count FROM counts WHERE length(word) >= 7
 ) WHERE rank <= 100"""
+
+
+
+def word_report_of_files(spark: SparkSession, paths: str | Iterable[str],
+                         stops: DataFrame | Iterable[str] | None = None) -> DataFrame:
+    """``word_frequency_report`` of the text files under ``paths``, plain or compressed."""
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    return W.frequency_lists(W.remove_stopwords(W.words(lines), stops), TOP_K, LONG_WORD_LENGTH)
+
+
+def word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF: how much each word of each document sets it apart from the others.
+
+    The words of every document are counted once and written, as both the number of documents
+    per word and the weights read them.
+    """
+    docs = read_table(spark, root, DOCUMENTS, spread=True)
+    words = W.remove_stopwords(W.words(docs, "text", keep=["doc_id"]), stop_words(spark, root))
+    return W.word_weights(materialize(words.groupBy("doc_id", "word").count(), "document-words"), docs.count())
+
+
+WORD_WEIGHTS_SQL = r"""
+WITH pieces AS (
+  SELECT doc_id, regexp_replace(unnest(string_split_regex(lower(text), '[ \r\n]')), '[^a-z0-9]', '', 'g') AS word
+  FROM documents
+), counts AS (
+  SELECT doc_id, word, count(*) AS count FROM pieces
+  WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words) GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY word) AS documents,
+  count * ln(((SELECT count(*) FROM documents) + 1) / (count(*) OVER (PARTITION BY word) + 1)) AS weight
+FROM counts"""

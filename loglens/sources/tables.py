@@ -13,6 +13,7 @@ LOG_FILES = "log_files"
 LOG_MESSAGES = "log_messages"
 TEXT_LINES = "text_lines"
 STOP_WORDS = "stop_words"
+DOCUMENTS = "documents"
 
 
 def table_path(root: str, name: str) -> str:

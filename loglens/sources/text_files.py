@@ -22,7 +22,7 @@ shuffles instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,18 +36,24 @@ RECORD_SEPARATOR = "\x1e"
 
 
 def read_lines(spark: SparkSession, paths: str | Iterable[str],
-               line_sep: str | None = None, path_col: str = "path") -> DataFrame:
+               line_sep: str | None = None, path_col: str = "path",
+               name_filter: str | None = None, parts_of: Sequence[str] = ()) -> DataFrame:
     """One row per line of the files under ``paths``: partition columns, then
     ``path`` (the file), ``line_no`` (1-based) and ``value`` (the line).
 
     ``line_sep`` None accepts LF, CR LF and CR as line ends, like Hadoop; give
-    a separator to read files written with another one.
+    a separator to read files written with another one.  ``name_filter`` is a
+    glob that file names must match, such as ``*.gz``.  ``parts_of`` names the
+    partition columns that identify a log stored in several files: its lines
+    are numbered through all of them, in the order of their paths.
     """
     reader = spark.read.format("text")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
+    if name_filter is not None:
+        reader = reader.option("pathGlobFilter", name_filter)
     raw = reader.load(paths if isinstance(paths, str) else list(paths))
-    return number_lines(with_file_split(raw, path_col), path_col)
+    return number_lines(with_file_split(raw, path_col), path_col, parts_of=parts_of)
 
 
 def with_file_split(raw: DataFrame, path_col: str = "path") -> DataFrame:
@@ -62,24 +68,27 @@ def with_file_split(raw: DataFrame, path_col: str = "path") -> DataFrame:
 
 
 def number_lines(tagged: DataFrame, path_col: str = "path", out_col: str = "line_no",
-                 across_files: bool = False) -> DataFrame:
+                 across_files: bool = False, parts_of: Sequence[str] = ()) -> DataFrame:
     """Add a 1-based row number to rows tagged by ``with_file_split``.
 
     Numbers restart in every file, or, with ``across_files``, run on through
-    the files in the order of their paths.  ``tagged`` must come straight
+    the files in the order of their paths.  With ``parts_of`` they run on
+    through the files that agree in these columns.  ``tagged`` must come straight
     from a scan (no shuffle in between), so that a partition's rows are in
     file order.  The split tag is dropped; all other columns are kept.
     """
     rows = materialize(tagged.withColumn("_row", F.monotonically_increasing_id()), "tagged-lines")
-    splits = (rows.groupBy(path_col, "_split")
+    splits = (rows.groupBy(*parts_of, path_col, "_split")
               .agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first")))
-    if across_files:
+    if parts_of:
+        earlier = Window.partitionBy(*parts_of).orderBy(path_col, "_split")
+    elif across_files:
         earlier = Window.orderBy(path_col, "_split")
     else:
         earlier = Window.partitionBy(path_col).orderBy("_split")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    splits = materialize(splits.drop("_lines"), "line-splits")
+    splits = materialize(splits.drop("_lines", *parts_of), "line-splits")
     numbered = rows.join(broadcast_if_small(splits), [path_col, "_split"])
     number = (F.col("_before") + (F.col("_row") - F.col("_first")) + 1).cast("bigint")
     keep = [c for c in tagged.columns if c not in ("_split", "value")]

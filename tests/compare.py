@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["log_lines", "log_files", "log_messages", "text_lines", "stop_words"]
+TABLES = ["log_lines", "log_files", "log_messages", "text_lines", "stop_words", "documents"]
 
 
 def duck_rows(root: str, sql: str) -> list[tuple]:

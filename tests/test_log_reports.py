@@ -1,7 +1,9 @@
 """Every log report against its DuckDB check statement, on two data sets."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from loglens.operators import reports
 from loglens.plans import log_reports as L
 from tests.compare import assert_same_rows, duck_rows
 
@@ -39,6 +41,8 @@ CASES = {
     "top_error_endpoints": (L.top_error_endpoints, L.TOP_ERROR_ENDPOINTS_SQL),
     "top_not_found_endpoints": (L.top_not_found_endpoints, L.TOP_NOT_FOUND_ENDPOINTS_SQL),
     "top_not_found_hosts": (L.top_not_found_hosts, L.TOP_NOT_FOUND_HOSTS_SQL),
+    "host_visits": (L.host_visits, L.HOST_VISITS_SQL),
+    "broken_links": (L.broken_links, L.BROKEN_LINKS_SQL),
     "parse_access_log": (L.parse_access_log, L.PARSE_ACCESS_LOG_SQL),
 }
 
@@ -49,3 +53,23 @@ def test_report_matches_sql(spark, data_root, name, data):
     job, sql = CASES[name]
     root = f"{data_root}/{data}"
     assert_same_rows(job(spark, root), duck_rows(root, sql))
+
+
+def test_stored_reports_equal_the_single_reports(spark, data_root):
+    root = f"{data_root}/odd"
+    got = L.report_parsed_log(spark, root).collect()
+    for name in L.STORED_REPORTS:
+        want = [tuple(r) for r in getattr(L, name)(spark, root).collect()]
+        rows = [r for r in got if r.report == name]
+        assert len(rows) == len(want)
+        assert sorted(r["count"] for r in rows) == sorted(r[-1] for r in want)
+
+
+def test_visits_run_on_over_full_hours(spark):
+    times = ["2024-01-01 10:50:00", "2024-01-01 11:20:00", "2024-01-01 11:20:00", "2024-01-01 11:50:01",
+             "2024-01-01 12:20:01", "2024-01-01 14:00:00"]
+    logs = spark.createDataFrame([("h", t, e) for t, e in zip(times, ["/a", "/a", "/b", None, "/c", "/c"])],
+                                 "host string, time string, endpoint string")
+    visits = reports.host_visits(logs.withColumn("time", F.col("time").cast("timestamp_ntz")))
+    got = sorted((str(r.started), str(r.ended), r.requests, r.endpoints) for r in visits.collect())
+    assert got == [(times[0], times[1], 3, 2), (times[3], times[4], 2, 1), (times[5], times[5], 1, 1)]
