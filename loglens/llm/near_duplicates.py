@@ -31,6 +31,7 @@ CHUNK_SLOTS = 6
 MISSED = 1e-5
 STAR_ROUNDS = 2
 RARE = 16
+PARITY_WORDS = 8
 
 
 def chunks_for(similarity: float) -> int:
@@ -78,6 +79,18 @@ def index_keys(hashes: np.ndarray, heads: np.ndarray, chunks: int) -> np.ndarray
     return np.stack(keys, 1).view(np.int64)
 
 
+def parities(owner: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls on each of 512 bits, as 8 longs.
+
+    Where two sets differ in a bit, some shingle is in only one of them.
+    """
+    bit = A.mix(hashes) % np.uint64(64 * PARITY_WORDS)
+    found = np.zeros(texts * PARITY_WORDS, np.uint64)
+    place = owner.astype(np.int64) * PARITY_WORDS + (bit >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(found, place, np.uint64(1) << (bit & np.uint64(63)))
+    return found.view(np.int64)
+
+
 def _profiles(docs: DataFrame, words: int, chunks: int) -> DataFrame:
     """row, key, n_shingles, node (a digest of the set; NULL if empty) and index entries."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +116,7 @@ def _profiles(docs: DataFrame, words: int, chunks: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """node and its full set of shingle hashes."""
+    """node, its full set of shingle hashes and their parities."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in A.blocks(batch.column(1), lower=True):
@@ -111,10 +124,12 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(texts)),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))],
-                    names=["node", "shingles"])
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARITY_WORDS, pa.int32()),
+                                              pa.array(parities(owner, hashes, len(texts))))],
+                    names=["node", "shingles", "parity"])
 
-    return docs.mapInArrow(gather, "node long, shingles array<long>")
+    return docs.mapInArrow(gather, "node long, shingles array<long>, parity array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,7 +153,8 @@ def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Two linked sets share a shingle among the first of each, in an order that puts rare shingles
     first and leaves out as many as a linked set must share.  Either one such shingle is rare, so
     that few pairs share it, or all that the two share is frequent.  Then neither may have fewer
-    frequent shingles than a link needs, which rules out copies that each differ in their own way.
+    frequent shingles than a link needs, and their parities may differ in no more bits than linked
+    sets have shingles apart, which rules out copies that each differ in their own way.
     """
     parts = placed.select("node", "part").distinct()
     here = sets.join(parts, "node").select("node", "part", F.explode("shingles").alias("shingle"))
@@ -156,8 +172,12 @@ def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     frequent = here.groupBy("node").agg(F.first("size").alias("size"), F.count_if(F.col("times") > RARE).alias("frequent"))
     able = F.col("frequent") * 100 >= F.col("size") * percent
-    shared = two(placed.join(frequent.where(able), "node"), "entry", "frequent").where(
-        F.least("frequent_u", "frequent_v") * (100 + percent) >= (F.col("size_u") + F.col("size_v")) * percent)
+    both = F.col("size_u") + F.col("size_v")
+    apart = sum(F.bit_count(F.col("parity_u")[k].bitwiseXOR(F.col("parity_v")[k])) for k in range(PARITY_WORDS))
+    able_nodes = frequent.where(able).join(sets.select("node", "parity"), "node")
+    shared = two(placed.join(able_nodes, "node"), "entry", "frequent", "parity").where(
+        (F.least("frequent_u", "frequent_v") * (100 + percent) >= both * percent)
+        & (apart * (100 + percent) <= both * (100 - percent)))
     pairs = [x.select(F.col("node_u").alias("u"), F.col("node_v").alias("v")) for x in (two(rare, "shingle"), shared)]
     return pairs[0].union(pairs[1]).distinct()
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -182,3 +183,14 @@ def test_quality_field_tells_labelled_documents_apart(spark, data_root):
     assert right > 0.95
     assert line_quality.keep_good_documents(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"),
                                             line_quality.fit_field([], [])).count() == 0
+
+
+def test_parities_never_overstate_the_difference_of_two_sets():
+    random = np.random.default_rng(7)
+    shared = random.integers(0, 2**63, 300, np.uint64)
+    for extra in (0, 1, 40, 900):
+        hashes = np.concatenate([shared, shared, random.integers(0, 2**63, extra, np.uint64)])
+        owner = np.repeat([0, 1], [300, 300 + extra])
+        one, two = near_duplicates.parities(owner, hashes, 2).view(np.uint64).reshape(2, -1)
+        apart = int(np.bitwise_count(one ^ two).sum())
+        assert apart <= extra and (extra != 1 or apart == 1)
