@@ -154,7 +154,8 @@ def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     first and leaves out as many as a linked set must share.  Either one such shingle is rare, so
     that few pairs share it, or all that the two share is frequent.  Then neither may have fewer
     frequent shingles than a link needs, and their parities may differ in no more bits than linked
-    sets have shingles apart, which rules out copies that each differ in their own way.
+    sets have shingles apart, which rules out copies that each differ in their own way.  Such a
+    pair is made at the least entry that both have, however many they share.
     """
     parts = placed.select("node", "part").distinct()
     here = sets.join(parts, "node").select("node", "part", F.explode("shingles").alias("shingle"))
@@ -174,10 +175,12 @@ def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     able = F.col("frequent") * 100 >= F.col("size") * percent
     both = F.col("size_u") + F.col("size_v")
     apart = sum(F.bit_count(F.col("parity_u")[k].bitwiseXOR(F.col("parity_v")[k])) for k in range(PARITY_WORDS))
-    able_nodes = frequent.where(able).join(sets.select("node", "parity"), "node")
-    shared = two(placed.join(able_nodes, "node"), "entry", "frequent", "parity").where(
+    entries = placed.groupBy("node").agg(F.collect_list("entry").alias("entries"))
+    able_nodes = frequent.where(able).join(sets.select("node", "parity"), "node").join(entries, "node")
+    shared = two(placed.join(able_nodes, "node"), "entry", "frequent", "parity", "entries").where(
         (F.least("frequent_u", "frequent_v") * (100 + percent) >= both * percent)
-        & (apart * (100 + percent) <= both * (100 - percent)))
+        & (apart * (100 + percent) <= both * (100 - percent))
+        & (F.array_min(F.array_intersect("entries_u", "entries_v")) == F.col("entry")))
     pairs = [x.select(F.col("node_u").alias("u"), F.col("node_v").alias("v")) for x in (two(rare, "shingle"), shared)]
     return pairs[0].union(pairs[1]).distinct()
 
@@ -213,6 +216,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return (profiles.join(labels, "node", "left")
             .select("row", "key", "n_shingles", F.coalesce("component", "node").alias("part")))
 
+
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           words: int = 3, percent: int = 85) -> DataFrame:
     """Return ``key``, n_shingles, component_id and kept for every row of ``docs``.
