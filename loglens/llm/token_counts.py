@@ -2,7 +2,7 @@
 
 Documents are cut into pre-tokens at places that no merge crosses.  Slices of a few MB of text
 hold which pre-tokens each document has and how often, packed.  The distinct pre-tokens of all
-slices are counted in pieces once, joined back to the slices, and summed per document.  No list of
+slices are brought together and counted in pieces once, joined back to the slices, and summed per document.  No list of
 token ids is ever made.
 """
 
@@ -83,17 +83,21 @@ def count_tokens(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     other columns are ignored.
     """
     slices = materialize(_slices(docs.select(key, text), model), "token-slices")
-    words = slices.select("slice_id", F.posexplode("pretokens").alias("place", "pretoken"))
+    words = (slices.select("slice_id", F.posexplode("pretokens").alias("place", "pretoken"))
+             .repartition("pretoken").sortWithinPartitions("pretoken"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = load_model(model)
+        known, sizes = load_model(model), {}
         for batch in batches:
-            sizes = [len(known.encode_pretoken(word)) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["pretoken", "pieces"])
-
-    distinct = words.select("pretoken").distinct().mapInArrow(cut, "pretoken string, pieces long")
-    counts = words.join(distinct, "pretoken").groupBy("slice_id").agg(
-        F.collect_list(F.shiftleft(F.col("place").cast("long"), _SHIFT).bitwiseOR(F.col("pieces"))).alias("pieces"))
+            # Equal pre-tokens are neighbours, so only those of the last batch can come again.
+            found = batch.column(2).dictionary_encode()
+            sizes = {word: sizes[word] if word in sizes else len(known.encode_pretoken(word))
+                     for word in found.dictionary.to_pylist()}
+            pieces = np.array(list(sizes.values()), np.int64)[np.asarray(found.indices)]
+            packed = np.asarray(batch.column(1)).astype(np.int64) << _SHIFT | pieces
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed)], names=["slice_id", "pieces"])
+
+    counts = words.mapInArrow(cut, "slice_id long, pieces long").groupBy("slice_id").agg(F.collect_list("pieces").alias("pieces"))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
