@@ -74,10 +74,10 @@ def write_all(spark: SparkSession, run: str, tables: Mapping[str, DataFrame]) ->
 
 def log_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "traffic-report")
-    lines = log_lines(spark, root)
-    parsing.parse_access_log(lines).write.parquet(f"{run}/logs")
+    lines = log_lines(spark, root).withColumn("null_line", F.col("value").isNull())
+    parsing.parse_access_log(lines, keep=("line_id", "null_line")).write.parquet(f"{run}/logs")
     logs = spark.read.parquet(f"{run}/logs")
-    tables = {"quality_audit": quality.quality_audit_of_parsed(logs, lines.select("value"))}
+    tables = {"quality_audit": quality.quality_audit_of_parsed(logs)}
     tables.update({name: make(logs) for name, make in TRAFFIC_REPORTS.items()})
     return write_all(spark, run, tables)
 

@@ -2,8 +2,9 @@
 
 The topic is read with the Structured Streaming file source standing in for
 Kafka (``log_messages`` holds the Kafka source's columns), from the earliest
-message, with ``availableNow``: the query processes what is there and stops,
-or stops after the batch holding the end marker.  Every job writes below a
+message, with ``availableNow``, in batches of bounded size: the query processes
+what is there and stops, or stops after the batch holding an end marker, and is
+then started again on its checkpoint until the topic is read to its end.  Every job writes below a
 fresh run folder and returns what it wrote, read back, so the result is the
 stream's final output.
 """
@@ -26,6 +27,8 @@ from loglens.sources.tables import LOG_MESSAGES, table_path
 from loglens.streaming.consumer import LogConsumer, Report, await_consumer, start_consumer
 
 TOPIC = "weblog"
+# Bytes of topic files in one micro-batch; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
 ENDPOINT_WEEKDAY = "endpoint_weekday"
 BUSIEST_ENDPOINT_WEEKDAY = "busiest_endpoint_weekday"
@@ -67,24 +70,32 @@ def topic_stream(spark: SparkSession, root: str, options: dict[str, str] | None
     """The ``log_messages`` table of ``root`` as a message stream."""
     path = single_file_glob(table_path(root, LOG_MESSAGES))
     return messages(read_message_stream(spark, fmt="parquet", topic=TOPIC, path=path,
-                                        options=options))
+                                        options=options or {"maxBytesPerTrigger": str(BATCH_BYTES)}))
 
 
 def consume(spark: SparkSession, stream: DataFrame, out: str, names: list[str],
             extra: Mapping[str, Report] | None = None, trigger: str | None = None,
-            checkpoint: str | None = None) -> LogConsumer:
-    """Run the log consumer with the reports ``names`` (and ``extra``) to its end."""
+            checkpoint: str | None = None, kind: type[LogConsumer] = LogConsumer) -> LogConsumer:
+    """Run the log consumer with the reports ``names`` (and ``extra``) to the first end marker or
+    the end of the topic."""
     chosen = {n: REPORTS[n] for n in names}
     chosen.update(extra or {})
-    consumer = LogConsumer(out, chosen)
+    consumer = kind(out, chosen)
     query = start_consumer(stream, consumer, checkpoint or f"{out}/_checkpoint", trigger)
     await_consumer(query, consumer)
     return consumer
 
 
+def consume_all(spark: SparkSession, stream: DataFrame, out: str, names: list[str],
+                extra: Mapping[str, Report] | None = None, kind: type[LogConsumer] = LogConsumer) -> None:
+    """Run the consumer again after each end marker, from where it stopped, to the end of the topic."""
+    while consume(spark, stream, out, names, extra, kind=kind).marker_seen.is_set():
+        pass
+
+
 def _consume_tables(spark: SparkSession, root: str, job: str, names: list[str]) -> str:
     out = run_folder(spark, job)
-    consume(spark, topic_stream(spark, root), out, names)
+    consume_all(spark, topic_stream(spark, root), out, names)
     return out
 
 
@@ -162,8 +173,7 @@ def sink_parquet_batch(spark: SparkSession, root: str) -> DataFrame:
     The second write replaces the folder of its batch, so the report reads back as from one run.
     """
     out = run_folder(spark, "sink-parquet-batch")
-    consumer = ReplayedConsumer(out, {ENDPOINT_WEEKDAY: REPORTS[ENDPOINT_WEEKDAY]})
-    await_consumer(start_consumer(topic_stream(spark, root), consumer, f"{out}/_checkpoint", None), consumer)
+    consume_all(spark, topic_stream(spark, root), out, [ENDPOINT_WEEKDAY], kind=ReplayedConsumer)
     return read_reports(spark, out, ENDPOINT_WEEKDAY, SCHEMAS[ENDPOINT_WEEKDAY])
 
 
@@ -177,6 +187,6 @@ def stream_cluster_requests(spark: SparkSession, root: str) -> DataFrame:
 
     out = run_folder(spark, "stream-clusters")
     clusterer = BatchClusterer(f"{out}/_model")
-    consume(spark, topic_stream(spark, root), out, [BUSIEST_ENDPOINT_WEEKDAY, NOT_FOUND_YEARS],
-            extra={ASSIGNMENTS: clusterer})
+    consume_all(spark, topic_stream(spark, root), out, [BUSIEST_ENDPOINT_WEEKDAY, NOT_FOUND_YEARS],
+                extra={ASSIGNMENTS: clusterer})
     return read_reports(spark, out, ASSIGNMENTS, SCHEMAS[ASSIGNMENTS])

@@ -69,6 +69,22 @@ def test_marker_batch_stops_the_run_and_restart_resumes(spark):
     assert totals == {("Saturday", "/a"): 2, ("Sunday", "/downloads/end_of_file.txt"): 1, (None, None): 4}
 
 
+def test_markers_in_the_middle_lose_no_message(spark):
+    base = tempfile.mkdtemp(prefix="loglens-test-")
+    topic, out = f"{base}/topic", f"{base}/out"
+    os.makedirs(topic)
+    now = time.time() - 100
+    for part in range(5):
+        rows = [(10 * part, LINE_A.encode()), (10 * part + 1, b"end_of_file" if part in (1, 2) else LINE_B.encode())]
+        _write_part(topic, f"p{part}.parquet", rows, now + 10 * part)
+    stream = messages(read_message_stream(spark, fmt="parquet", topic="weblog", path=f"{topic}/*.parquet",
+                                          options={"maxBytesPerTrigger": "1"}))
+    S.consume_all(spark, stream, out, [S.MESSAGES])
+    got = read_reports(spark, out, S.MESSAGES, S.SCHEMAS[S.MESSAGES]).collect()
+    assert sorted(r.offset for r in got) == [0, 1, 10, 20, 30, 31, 40, 41]
+    assert {r.batch_id for r in got} == set(range(5))
+
+
 def test_restart_with_nothing_new_processes_nothing(spark):
     base = tempfile.mkdtemp(prefix="loglens-test-")
     topic, out, checkpoint = f"{base}/topic", f"{base}/out", f"{base}/_checkpoint"
