@@ -194,8 +194,8 @@ def first_in_group(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, size
 
 
-def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
-    """Mask of ``n`` units covered by runs of ``length`` units from each start."""
+def covered(starts: np.ndarray, length: int | np.ndarray, n: int) -> np.ndarray:
+    """Mask of ``n`` units covered by runs of ``length`` units (one for all, or one each) from each start."""
     steps = np.zeros(n + 1, np.int64)
     np.add.at(steps, starts, 1)
     np.add.at(steps, np.minimum(starts + length, n), -1)

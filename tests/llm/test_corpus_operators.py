@@ -128,6 +128,36 @@ def test_repeated_runs_of_lines_stay_once(spark):
                 (5, None, 0, 0), (6, "", 0, 0), (2, "", 3, 3)])
 
 
+def test_short_runs_stay_once_if_they_hold_enough_words(spark):
+    long, wide = " ".join(f"word{i}" for i in range(62)), "漢字" * 12
+    rows = [(1, f"one\n{long}\ntwo"), (2, f"three\n{long}\nfour"), (3, f"a b c\nd e\n{wide}"), (4, f"x\na b c\nd e\ny\n{wide}"),
+            (5, "a b c\nz\nd e"), (6, f"{long}\ntwo")]
+    got = line_runs.remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"))
+    _same(got, [(1, rows[0][1], 3, 0), (2, "three\nfour", 3, 1), (3, rows[2][1], 3, 0), (4, "x\ny", 5, 3),
+                (5, rows[4][1], 3, 0), (6, "", 2, 2)])
+
+
+@pytest.mark.parametrize("min_lines", [1, 3, 6])
+def test_repeated_runs_equal_a_plain_search(spark, min_lines):
+    pick = random.Random(3)
+    lines = ["a", "b", "c d", "e f g", "h i j k l m n o", ""]
+    rows = [(i, "\n".join(pick.choice(lines) for _ in range(pick.randrange(1, 12)))) for i in range(40)]
+    seen, expected = set(), []
+    for key, text in rows:
+        parts = text.split("\n")
+        worded, gone = [i for i, line in enumerate(parts) if line], set()
+        for a in range(len(worded)):
+            for b in range(a + 1, len(worded) + 1):
+                run = tuple(parts[i] for i in worded[a:b])
+                if b - a >= min_lines or len(" ".join(run).split()) >= 9:
+                    if run in seen:
+                        gone.update(worded[a:b])
+                    seen.add(run)
+        expected.append((key, "\n".join(x for i, x in enumerate(parts) if i not in gone), len(worded), len(gone)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    _same(line_runs.remove_repeated_runs(table, min_lines=min_lines, min_words=9), expected)
+
+
 def test_pieces_and_counts_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     library, model = sentencepiece.SentencePieceProcessor(model_file=path), pieces.read_model(path)
