@@ -19,6 +19,22 @@ REPORTED = 0.5
 _NO_SPANS = "cast(array() as array<struct<start:int,order:int,kind:string,end:int,score:double>>)"
 
 
+#: Characters of an account number by country, those without a registered format included.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers end where their country says, whatever follows: a capitalised word or a number
+    after a space looks like one more group."""
+    kinds = (rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_LENGTHS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})\b"  # few words pass the first test
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -32,7 +48,7 @@ def _mod_97(match: Column) -> Column:
         c != "", F.ascii(c) - 55).otherwise(-1))
     rest = F.aggregate(values, F.lit(0), lambda r, v: F.when(v < 0, r).otherwise(
         (r * F.when(v > 9, 100).otherwise(10) + v) % 97))
-    return F.length(code).between(15, 34) & (rest == 1)
+    return rest == 1
 
 
 @dataclass(frozen=True)
@@ -62,7 +78,7 @@ KINDS = [
          lambda m: F.length(_digits(m)).between(14, 19) & F.call_function("luhn_check", _digits(m)), 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          lambda m: F.length(_digits(m)).between(10, 15), 0.7, "phone|call|mobile|tel|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", "", _mod_97, 0.9, "iban|account|bank"),
+    Kind("iban", _account_pattern(), "", _mod_97, 0.9, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, "ssn|social|security"),
 ]

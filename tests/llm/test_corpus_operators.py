@@ -205,6 +205,17 @@ def test_personal_data_is_confirmed(spark):
                          ("phone", "+1 (323) 555-9830"), ("iban", "DE89370400440532013000")], 2: [], 3: []}
 
 
+@pytest.mark.parametrize("number", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32",
+                                    "NO9386011117947", "MT84MALT011000012345MTLCAST001S"])
+def test_account_numbers_end_before_what_follows(spark, number):
+    # Published sample numbers in made-up sentences.
+    texts = [f"Pay {number}{rest}" for rest in ("", " Please", " BIC COBADEFF", " 250 EUR", " 7", f" {number}", " A", ". Thanks")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find_personal_data(table).collect():
+        found = [row.text[s.start:s.end] for s in row.spans if s.kind == "iban"]
+        assert found == [number] * row.text.count(number), row.text
+
+
 def test_quality_field_tells_labelled_documents_apart(spark, data_root):
     root = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{root}/labels.parquet")
