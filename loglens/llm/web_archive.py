@@ -72,12 +72,12 @@ def _field(name: str) -> Column:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The original records of an archive: page_id, record_type, refers_to, digest, and ``record``,
-    the bytes of header and block as a WARC file holds them."""
+    """The original records of an archive: page_id, record_type, refers_to, digest, header, the stored
+    ``payload``, and ``record``, the bytes of header and block as a WARC file holds them."""
     block = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
     stored = spark.read.parquet(f"{path}/payloads")
     return read_headers(spark, path).join(stored, "digest").select(
-        "page_id", "record_type", "refers_to", "digest",
+        "page_id", "record_type", "refers_to", "digest", "header", "payload",
         F.concat(F.col("header").cast("binary"), block, F.lit(_END * 2).cast("binary")).alias("record"))
 
 
@@ -89,12 +89,20 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
         F.substring(_field("WARC-Payload-Digest"), 8, 64).alias("digest"), "header")
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """page_id, record_type, refers_to and html (bytes) of every page, cut from its rebuilt record; a
+    revisit has an empty block and takes the stored payload."""
+    size = _field("Content-Length").cast("int")
+    block = F.substring("record", F.length("record") - len(_END * 2) - size + 1, size)
+    return read_records(spark, path).select(
+        "page_id", "record_type", "refers_to",
+        F.when(F.col("record_type") == "revisit", F.col("payload")).otherwise(block).alias("html"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive the pages, read the archive back, and report each record with its full payload's
-    size and digest, both taken from the stored bytes."""
+    """Archive the pages, rebuild every record, and report the size and digest of the page it gives back."""
     path = f"{run_folder(spark, 'web-archive')}/archive"
     write_archive(read_table(spark, root, "pages"), path)
-    stored = spark.read.parquet(f"{path}/payloads").select(
-        "digest", F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
-    return read_headers(spark, path).join(stored, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_pages(spark, path).select(
+        "page_id", F.length("html").cast("long").alias("payload_bytes"), F.sha2("html", 256).alias("payload_digest"),
+        "record_type", "refers_to")

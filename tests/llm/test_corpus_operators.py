@@ -194,6 +194,17 @@ def test_archive_gives_back_every_page(spark):
         block = block[:-4]
         assert f"Content-Length: {len(block)}".encode() in head
         assert r.record_type == "revisit" or _sha(block) == r.digest
+    pages = [(r.page_id, bytes(r.html).decode()) for r in web_archive.read_pages(spark, path).collect()]
+    assert sorted(pages) == sorted((key, html or "") for key, _, html in rows)
+
+
+def test_archived_pages_come_from_the_rebuilt_records(spark, data_root, monkeypatch):
+    rebuilt = web_archive.read_records
+    monkeypatch.setattr(web_archive, "read_records", lambda *place: rebuilt(*place).where("page_id < 5"))
+    root = f"{data_root}/sf0.001"
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{root}/pages.parquet").where("page_id < 5").collect()}
+    got = {r.page_id: (r.payload_bytes, r.payload_digest) for r in web_archive.archived_pages(spark, root).collect()}
+    assert pages and got == {key: (len(html), _sha(html)) for key, html in pages.items()}
 
 
 def test_personal_data_is_confirmed(spark):
