@@ -1,10 +1,10 @@
-"""Removal of repeated passages by parsing documents relative to earlier text.
+"""Removal of repeated passages, found by joins on hashes of word windows.
 
-As in relative Lempel-Ziv parsing, a document is cut into factors that copy earlier text.  The
-reference is the whole corpus up to the document, indexed by the first place of every passage that
-repeats.  A factor grows while the next window of words is found on from the same place, and windows
-across a factor's border are looked up as well, so factors may overlap and no copy is lost where two
-sources meet.  Factors of at least a window's length are duplicates.
+A word is a duplicate if a window of words that covers it starts earlier in the corpus too.  A greedy
+parse of each document relative to all earlier text would need that text in one place, and could lose
+a copy where two of its factors meet.  Joins on the hashes of windows, and of the whole surroundings
+of an anchor where these repeat, spread over all executors and judge every window.  Windows that run
+on from one source are then merged to one factor: that leaves fewer spans, but covers the same words.
 """
 
 from __future__ import annotations
