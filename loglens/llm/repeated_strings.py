@@ -6,6 +6,9 @@ transform.  Extending the common string by one byte to the left splits such an i
 bytes and keeps the order inside each part, so the common prefixes of neighbours stay known.  All
 intervals are extended level by level, breadth first, for as many bytes as a string of the wanted
 length can have left of its anchor.  A level marks the copies that share enough text to the right.
+
+Where the whole surroundings of an anchor repeat, all strings around it do: a join on their hash
+settles these, and only one copy of each different surroundings is extended.
 """
 
 from __future__ import annotations
