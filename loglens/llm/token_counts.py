@@ -1,80 +1,21 @@
 """Token counts of whole texts, with every distinct pre-token cut into pieces only once.
 
-Documents are cut into pre-tokens at places that no merge crosses.  Slices of a few MB of text
-hold which pre-tokens each document has and how often, packed.  The distinct pre-tokens of all
-slices are brought together and counted in pieces once, joined back to the slices, and summed per document.  No list of
-token ids is ever made.
+Documents are cut into pre-tokens at places that no merge crosses.  The distinct pre-tokens of the
+corpus are counted in pieces once, joined back to how often each document has them, and summed per
+document.  No list of token ids is ever made.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loglens.llm.pieces import default_model, load_model, read_model
-from loglens.plans.workspace import materialize
+from loglens.llm.word_slices import cut_slices, sum_over_texts
 from loglens.sources.tables import read_table
 
-SLICE_CHARS = 8 << 20
-_SHIFT = 31
-
-
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff(values, prepend=0).astype(np.int32).tobytes(), 1)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int32), dtype=np.int64)
-
-
-def _slices(docs: DataFrame, model: bytes) -> DataFrame:
-    """One row per slice: keys and sizes of its documents, its distinct pre-tokens, and the packed
-    places and frequencies of these in each document."""
-    key = docs.schema[0].dataType
-    schema = T.StructType([
-        T.StructField("slice_id", T.LongType()), T.StructField("keys", T.ArrayType(key)),
-        T.StructField("sizes", T.ArrayType(T.LongType())), T.StructField("pretokens", T.ArrayType(T.StringType())),
-        T.StructField("widths", T.BinaryType()), T.StructField("places", T.BinaryType()),
-        T.StructField("times", T.BinaryType())])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, names = load_model(model), [f.name for f in schema]
-        first = TaskContext.get().partitionId() << 32
-        keys, sizes, widths, places, times, seen, chars = [], [], [], [], [], {}, 0
-
-        def row() -> pa.RecordBatch:
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-                     for x in (pa.concat_arrays(keys), pa.array(sizes, pa.int64()), pa.array(list(seen), pa.string()))]
-            blobs = [pa.array([_pack(np.array(x, np.int64))], pa.binary()) for x in (widths, places, times)]
-            return pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), *lists, *blobs], names=names)
-
-        for batch in batches:
-            for at, text in enumerate(batch.column(1)):
-                text = text.as_py() or ""
-                found = Counter(known.pretokens(text))
-                keys.append(batch.column(0).slice(at, 1))
-                sizes.append(len(text.encode()))
-                widths.append(len(found))
-                places += [seen.setdefault(word, len(seen)) for word in found]
-                times += found.values()
-                chars += len(text)
-                if chars >= SLICE_CHARS:
-                    yield row()
-                    first += 1
-                    keys, sizes, widths, places, times, seen, chars = [], [], [], [], [], {}, 0
-        if keys:
-            yield row()
-
-    return docs.mapInArrow(cut, schema)
-
 
 def count_tokens(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``key``, n_bytes (UTF-8) and n_tokens (pieces, no begin or end id) for every row.
@@ -82,39 +23,12 @@ def count_tokens(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     A NULL text counts as empty and has no tokens.  NULL and repeated keys keep their rows, and
     other columns are ignored.
     """
-    slices = materialize(_slices(docs.select(key, text), model), "token-slices")
-    words = (slices.select("slice_id", F.posexplode("pretokens").alias("place", "pretoken"))
-             .repartition("pretoken").sortWithinPartitions("pretoken"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sizes = load_model(model), {}
-        for batch in batches:
-            # Equal pre-tokens are neighbours, so only those of the last batch can come again.
-            found = batch.column(2).dictionary_encode()
-            sizes = {word: sizes[word] if word in sizes else len(known.encode_pretoken(word))
-                     for word in found.dictionary.to_pylist()}
-            pieces = np.array(list(sizes.values()), np.int64)[np.asarray(found.indices)]
-            packed = np.asarray(batch.column(1)).astype(np.int64) << _SHIFT | pieces
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed)], names=["slice_id", "pieces"])
-
-    counts = words.mapInArrow(cut, "slice_id long, pieces long").groupBy("slice_id").agg(F.collect_list("pieces").alias("pieces"))
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                keys, sizes, widths, places, times, pieces = (batch.column(k)[at] for k in range(6))
-                widths, places, times = (_unpack(x.as_py()) for x in (widths, places, times))
-                packed = np.asarray(pieces.values) if pieces.is_valid else np.zeros(0, np.int64)
-                each = np.zeros(len(packed), np.int64)
-                each[packed >> _SHIFT] = packed & (1 << _SHIFT) - 1
-                sums = np.concatenate([[0], np.cumsum(each[places] * times)])
-                ends = np.concatenate([[0], np.cumsum(widths)])
-                yield pa.RecordBatch.from_arrays([keys.values, sizes.values, pa.array(np.diff(sums[ends]))],
-                                                 names=[key, "n_bytes", "n_tokens"])
+    def pieces(units: pa.Array, _: np.ndarray) -> list[np.ndarray]:
+        known = load_model(model)
+        return [np.array([len(known.encode_pretoken(word.decode())) for word in units.to_pylist()], np.int64)]
 
-    schema = T.StructType([docs.schema[key], T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
-    return (slices.drop("pretokens").join(counts, "slice_id", "left")
-            .select("keys", "sizes", "widths", "places", "times", "pieces").mapInArrow(total, schema))
+    slices = cut_slices(docs.select(key, text), lambda: load_model(model).pretokens)
+    return sum_over_texts(slices, pieces, [np.int32], lambda n: [n.astype(np.int64)], "n_tokens long").select(F.col("key").alias(key), "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, root: str, limit: int = 4096) -> DataFrame:
