@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import textarrays as A
+from loglens.llm.names import free_name
 from loglens.sources.tables import read_table
 
 Q = 12
@@ -156,9 +157,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark."""
-    row = F.xxhash64(key, text)
-    found = find_passages(docs.select(row.alias("found"), F.col(text).alias("text")), benchmark, key="found")
-    return docs.join(found.select("found").distinct(), row == F.col("found"), "left_anti")
+    row, found = F.xxhash64(key, text), free_name(docs, "found_row")
+    passages = find_passages(docs.select(row.alias(found), F.col(text).alias("text")), benchmark, key=found)
+    return docs.join(passages.select(found).distinct(), row == F.col(found), "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.llm import textarrays as A
+from loglens.llm.names import free_name, refuse_columns
 from loglens.plans.workspace import materialize
 from loglens.sources.tables import read_table
 
@@ -96,13 +97,12 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows and other columns pass through; a NULL text stays NULL.  Rows with equal key and text count
     as one document, and each keeps or loses the same lines.
     """
-    if clash := {"n_lines", "n_removed"} & set(docs.columns):
-        raise ValueError(f"the input already has the columns {sorted(clash)}")
-    row = F.xxhash64(key, text)
+    refuse_columns(docs, "n_lines", "n_removed")
+    row, cut_row, runs = F.xxhash64(key, text), free_name(docs, "cut_row"), free_name(docs, "cut_runs")
     copies = later_copies(docs.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text")),
                           min_lines, min_words)
-    cuts = copies.groupBy("row").agg(F.collect_set(F.struct("at", "lines")).alias("cuts")).withColumnRenamed("row", "cut_row")
-    marked = docs.join(cuts, row == F.col("cut_row"), "left").select(*(docs[c] for c in docs.columns), "cuts")
+    cuts = copies.groupBy("row").agg(F.collect_set(F.struct("at", "lines")).alias(runs)).withColumnRenamed("row", cut_row)
+    marked = docs.join(cuts, row == F.col(cut_row), "left").drop(cut_row)
     names = docs.columns
     where = names.index(text)
 

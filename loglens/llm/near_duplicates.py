@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm import textarrays as A
 from loglens.llm.components import connected_components
+from loglens.llm.names import free_name
 from loglens.plans.workspace import materialize
 from loglens.sources.tables import read_table
 
@@ -242,14 +243,14 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Groups are those of ``group_near_duplicates``.  Texts without words all stay.
     """
-    row = F.xxhash64(key, text)
+    row, kept, copy = F.xxhash64(key, text), free_name(docs, "kept_row"), free_name(docs, "copy_number")
     placed = _grouped(docs.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text")), words, percent)
     order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")
-    best = placed.where("part is not null").groupBy("part").agg(F.min(order)["row"].alias("best"))
-    stay = best.select("best").union(placed.where("part is null").select("row").distinct())
-    copy = F.row_number().over(Window.partitionBy("best").orderBy("best"))
-    found = docs.join(stay, row == F.col("best")).withColumn("copy", copy)
-    return found.where((F.col("copy") == 1) | ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    best = placed.where("part is not null").groupBy("part").agg(F.min(order)["row"].alias(kept))
+    stay = best.select(kept).union(placed.where("part is null").select("row").distinct())
+    number = F.row_number().over(Window.partitionBy(kept).orderBy(kept))
+    found = docs.withColumn(copy, row).join(stay, F.col(copy) == F.col(kept)).withColumn(copy, number)
+    return found.where((F.col(copy) == 1) | ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -12,10 +12,13 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.names import refuse_columns
 from loglens.sources.tables import read_table
 
 BEFORE = 40
 REPORTED = 0.5
+#: Matches walked before their list joins that of the whole text.
+STRETCH = 256
 _NO_SPANS = "cast(array() as array<struct<start:int,order:int,kind:string,end:int,score:double>>)"
 
 
@@ -102,15 +105,28 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
                         F.when(match.isNotNull() & kind.valid(match), F.concat(state["found"], F.array(span)))
                         .otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.expr(_NO_SPANS).alias("found")), step)["found"]
+    def walk(pairs: Column) -> Column:
+        """Walk in stretches: a longer list is copied once a stretch, not once a match."""
+        def stretch(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.expr(_NO_SPANS).alias("found"))
+            own = F.aggregate(F.slice(pairs, first, F.lit(STRETCH)), start, step)
+            return F.transform(F.array(own), lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], x["found"]).alias("found")))[0]
+
+        none = F.struct(F.lit(0).alias("at"), F.expr(_NO_SPANS).alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(pairs), F.lit(STRETCH)), none, stretch)["found"]
+
+    # In a lambda the pairs are cut once and not for every stretch.
+    return F.transform(F.array(pairs), walk)[0]
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Add ``spans``: an array of (start, order, kind, end, score), by start and then kind.
 
     Places count code points and ``end`` is exclusive.  Spans of one kind never overlap; spans of
-    different kinds may.  A NULL or empty text has no spans.  All other columns pass through.
+    different kinds may.  A NULL or empty text has no spans.  All other columns pass through; a
+    clash with the name ``spans`` is an error.
     """
+    refuse_columns(docs, spans)
     whole = F.coalesce(F.col(text), F.lit(""))
     found = []
     for order, kind in enumerate(KINDS):

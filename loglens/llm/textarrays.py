@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+#: Longest run of bytes hashed by running sums alone.
+PIECE = 448
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -133,7 +135,20 @@ class Texts:
         return out
 
     def span_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of the bytes of each span, equal for equal bytes anywhere."""
+        """Hash of the bytes of each span, equal for equal bytes anywhere.
+
+        The running sums alone give some long spans one hash, such as certain patterns of two letters
+        and their mirror image.  So longer spans are hashed in pieces, and these chained.
+        """
+        out = self._piece_hash(starts, np.minimum(ends, starts + PIECE))
+        at, left = PIECE, np.flatnonzero(ends - starts > PIECE)
+        while len(left):
+            first = starts[left] + at
+            out[left] = pair_hash(out[left], self._piece_hash(first, np.minimum(ends[left], first + PIECE)))
+            at, left = at + PIECE, left[ends[left] > first + PIECE]
+        return out
+
+    def _piece_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raw = (self.prefix[ends] - self.prefix[starts]) * _INVERSES.upto(len(self.data) + 1)[starts]
         return mix(raw + (ends - starts).astype(np.uint64))
 

@@ -14,6 +14,7 @@ from loglens.plans.workspace import run_folder
 from loglens.sources.tables import read_table
 
 REVISIT_FROM = 100
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n"
 
 
@@ -34,6 +35,7 @@ def _header() -> Column:
         field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         field("WARC-Page-ID", F.col("page_id")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
+        F.when(revisit, field("WARC-Profile", F.lit(_SAME_PAYLOAD))),
         F.when(revisit, field("WARC-Refers-To", F.concat(F.lit("<urn:uuid:"), F.col("first.record"), F.lit(">")))),
         F.when(revisit, field("WARC-Refers-To-Page-ID", F.col("first.page_id"))),
         field("Content-Type", F.lit("text/html; charset=utf-8")),
