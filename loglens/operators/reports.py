@@ -194,31 +194,80 @@ def broken_links(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.max("time").alias("last_time"))
 
 
-def host_visits(logs: DataFrame, pause: str = "30 minutes") -> DataFrame:
-    """Visits of each host: its requests with no gap longer than ``pause``.
+PAUSE = "30 minutes"
 
-    Requests are first put together within each hour, so that a host with a large share of the
-    log is spread over many tasks.  What is then joined across hours is one row per stretch.
-    """
-    gap = F.expr(f"INTERVAL {pause}")
-    hourly = Window.partitionBy("host", F.date_trunc("hour", "time")).orderBy("time")
-    overall = Window.partitionBy("host").orderBy("begun")
 
-    def first_of(start: str, before: Column) -> Column:
-        new = before.isNull() | (F.col(start) > before + gap)
-        return F.when(new, F.col(start)).alias("first")
+def _first_of_visit(start: str, before: Column, pause: str) -> Column:
+    """``start`` if it lies more than a pause after ``before``, the end of what the host did last."""
+    return F.when(before.isNull() | (F.col(start) > before + F.expr(f"INTERVAL {pause}")), F.col(start)).alias("first")
+
 
+def visit_stretches(logs: DataFrame, pause: str = PAUSE) -> DataFrame:
+    """Requests put together within each clock hour: host, begun, endpoint, requests and ended.
+
+    This spreads a host with a large share of the log over many tasks.  All endpoints of one stretch have its begun.
+    """
+    hourly = Window.partitionBy("host", F.date_trunc("hour", "time")).orderBy("time")
     known = logs.where(F.col("host").isNotNull() & F.col("time").isNotNull())
     moments = known.groupBy("host", "time", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
-    moments = moments.select("*", first_of("time", F.lag("time").over(hourly)))
+    moments = moments.select("*", _first_of_visit("time", F.lag("time").over(hourly), pause))
     moments = moments.withColumn("begun", F.max("first").over(hourly))
-    stretches = materialize(moments.groupBy("host", "begun", "endpoint").agg(
-        F.sum("requests").alias("requests"), F.max("time").alias("ended")), "visit-stretches")
+    return moments.groupBy("host", "begun", "endpoint").agg(F.sum("requests").alias("requests"), F.max("time").alias("ended"))
+
 
+def joined_stretches(stretches: DataFrame, pause: str = PAUSE) -> DataFrame:
+    """Stretches no more than a pause apart as one: host, started, endpoint, requests and ended.
+
+    Stretches may overlap, as those of lines that arrive in several parts do.
+    """
+    earlier = Window.partitionBy("host").orderBy("begun")
     spans = stretches.groupBy("host", "begun").agg(F.max("ended").alias("ended"))
-    spans = spans.select("host", "begun", first_of("begun", F.lag("ended").over(overall)))
-    spans = spans.select("host", "begun", F.max("first").over(overall).alias("started"))
+    before = F.max("ended").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.select("host", "begun", _first_of_visit("begun", before, pause))
+    spans = spans.select("host", "begun", F.max("first").over(earlier).alias("started"))
     return (stretches.join(spans, ["host", "begun"]).groupBy("host", "started", "endpoint")
-            .agg(F.max("ended").alias("ended"), F.sum("requests").alias("requests"))
-            .groupBy("host", "started").agg(F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
-                                            F.count("endpoint").alias("endpoints")))
+            .agg(F.sum("requests").alias("requests"), F.max("ended").alias("ended")))
+
+
+def visits_of(joined: DataFrame) -> DataFrame:
+    """One row per visit from its endpoints."""
+    return joined.groupBy("host", "started").agg(F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
+                                                 F.count("endpoint").alias("endpoints"))
+
+
+def host_visits(logs: DataFrame, pause: str = PAUSE) -> DataFrame:
+    """Visits of each host: its requests with no gap longer than ``pause``."""
+    return visits_of(joined_stretches(materialize(visit_stretches(logs, pause), "visit-stretches"), pause))
+
+
+def last_ok_before(logs: DataFrame, code: int = NOT_FOUND) -> DataFrame:
+    """For each request with status ``code``, the last one with status 200 for its endpoint before it.
+
+    ``logs`` has line_id, endpoint, time and status.  Returns line_id, endpoint, time, ok_time and ok_line_id
+    (the largest of that second), both NULL if the endpoint had not worked before.  Each day of an endpoint is searched on its own; only
+    its last success is carried to later days, so a busy endpoint is spread over many tasks.
+    """
+    ok = F.when(F.col("status") == OK, F.struct(F.col("time").alias("ok_time"), F.col("line_id").alias("ok_line_id")))
+    known = logs.where(F.col("endpoint").isNotNull() & F.col("time").isNotNull() & F.col("status").isin(code, OK))
+    known = known.select("line_id", "endpoint", "time", "status", F.to_date("time").alias("date"), ok.alias("ok"))
+    # Equal times are no earlier ones: the order is by whole seconds, up to the second before.
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', time)")
+    today = Window.partitionBy("endpoint", "date").orderBy(second).rangeBetween(Window.unboundedPreceding, -1)
+    days = known.groupBy("endpoint", "date").agg(F.max("ok").alias("last"))
+    earlier = Window.partitionBy("endpoint").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("endpoint", "date", F.max("last").over(earlier).alias("carried")).where("carried is not null")
+    found = known.withColumn("same_day", F.max("ok").over(today)).where(F.col("status") == code)
+    found = found.join(days, ["endpoint", "date"], "left").withColumn("before", F.coalesce("same_day", "carried"))
+    return found.select("line_id", "endpoint", "time", "before.ok_time", "before.ok_line_id")
+
+
+def size_percentiles(logs: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Requests, and median, 95th and 99th percentile of the response size, per endpoint.
+
+    Each task sums up an endpoint's sizes in a small quantile sketch, and sketches are merged, so a busy endpoint needs no
+    sort.  A percentile is a size that occurs, off by at most one in ``accuracy`` of the endpoint's requests.  A missing size is 0.
+    """
+    size = F.coalesce("content_size", F.lit(0))
+    found = logs.where(F.col("endpoint").isNotNull()).groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"), F.percentile_approx(size, [0.5, 0.95, 0.99], accuracy).alias("p"))
+    return found.select("endpoint", "requests", *(F.col("p")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import text
 from loglens.operators.joins import broadcast_if_small
+from loglens.plans.workspace import materialize
 from loglens.operators.topk import top_k
 
 # Stop lists longer than this are applied with an anti join instead of an
@@ -101,6 +102,26 @@ def word_weights(counts: DataFrame, total: int) -> DataFrame:
         *rest, "word", "count", "documents", weight.alias("weight"))
 
 
+def word_pairs(lines: DataFrame, stop_words: DataFrame | Iterable[str] | None = None, value: str = "value") -> DataFrame:
+    """Pairs of neighbouring words that are no stop words: first, second, count and ratio.
+
+    Words are neighbours if no other word stands between them in their line; a stop word does separate them.
+    ``ratio`` tells how many times more often the pair occurs than if its two places were filled
+    independently.  Pairs are counted once and written, as the counts of both places are sums over them.
+    """
+    words = lines.select(text.cleaned_words(F.col(value)).alias("words")).where(F.size("words") > 1)
+    rest = F.size("words") - 1
+    pairs = words.select(F.explode(F.arrays_zip(F.slice("words", F.lit(1), rest).alias("first"), F.slice("words", F.lit(2), rest).alias("second"))).alias("pair"))
+    stops = stop_word_list(stop_words)
+    pairs = remove_stopwords(remove_stopwords(pairs.select("pair.*"), stops, "first"), stops, "second")
+    counts = materialize(pairs.groupBy("first", "second").count(), "word-pairs")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    for place in ("first", "second"):
+        counts = counts.join(broadcast_if_small(counts.groupBy(place).agg(F.sum("count").alias(f"n_{place}"))), place)
+    ratio = F.col("count") * F.lit(float(total)) / (F.col("n_first").cast("double") * F.col("n_second"))
+    return counts.select("first", "second", "count", ratio.alias("ratio"))
+
+
 def top_words(words_df: DataFrame, k: int = 100, min_length: int | None = None) -> DataFrame:
     counts = word_counts(words_df)
     if min_length is not None:

@@ -433,6 +433,24 @@ SELECT host, min(time) AS started, max(time) AS ended, count(*) AS requests, cou
 FROM numbered GROUP BY host, visit""")
 
 
+def last_ok_before_not_found(spark: SparkSession, root: str) -> DataFrame:
+    """When the endpoint of each 404 last worked: pages that vanished, and pages that never existed."""
+    return reports.last_ok_before(parsed_logs(spark, root))
+
+
+LAST_OK_BEFORE_NOT_FOUND_SQL = with_parsed_logs("""
+, taken AS (SELECT * FROM logs WHERE endpoint IS NOT NULL AND time IS NOT NULL)
+, ok AS (SELECT endpoint, time AS ok_time, max(line_id) AS ok_line_id FROM taken WHERE status = 200 GROUP BY ALL)
+SELECT missing.line_id, missing.endpoint, missing.time, ok_time, ok_line_id
+FROM (SELECT * FROM taken WHERE status = 404) missing
+ASOF LEFT JOIN ok ON missing.endpoint = ok.endpoint AND missing.time > ok.ok_time""")
+
+
+def endpoint_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 95th and 99th percentile of the response size of each endpoint."""
+    return reports.size_percentiles(parsed_logs(spark, root))
+
+
 def broken_links(spark: SparkSession, root: str) -> DataFrame:
     """Missing endpoints with the pages that link to them."""
     lines = log_lines(spark, root).withColumn("referer", clf.referer("value"))

@@ -124,6 +124,20 @@ def word_weights(spark: SparkSession, root: str) -> DataFrame:
     return W.word_weights(materialize(words.groupBy("doc_id", "word").count(), "document-words"), docs.count())
 
 
+def word_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Which words stand together in the corpus, and how much more often than by chance."""
+    return W.word_pairs(text_lines(spark, root), stop_words(spark, root))
+
+
+WORD_PAIRS_SQL = f"""
+WITH ordered AS (SELECT word AS first, lead(word) OVER (PARTITION BY line_id ORDER BY pos) AS second FROM ({CLEAN_TOKENS_SQL})),
+counts AS (
+  SELECT first, second, count(*) AS count FROM ordered
+  WHERE second IS NOT NULL AND first NOT IN (SELECT word FROM stop_words) AND second NOT IN (SELECT word FROM stop_words) GROUP BY ALL)
+SELECT *, count * (sum(count) OVER ())::DOUBLE / ((sum(count) OVER (PARTITION BY first))::DOUBLE * sum(count) OVER (PARTITION BY second)) AS ratio
+FROM counts"""
+
+
 WORD_WEIGHTS_SQL = r"""
 WITH pieces AS (
   SELECT doc_id, regexp_replace(unnest(string_split_regex(lower(text), '[ \r\n]')), '[^a-z0-9]', '', 'g') AS word

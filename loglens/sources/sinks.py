@@ -36,7 +36,7 @@ def read_reports(spark: SparkSession, root: str, name: str, schema: StructType)
 
 def publish_lines(lines: DataFrame, fmt: str = "kafka", options: dict[str, str] | None = None,
                   path: str | None = None, end_marker: str | None = END_MARKER,
-                  order: list[str] | None = None) -> None:
+                  order: list[str] | None = None, parts: int = 1) -> None:
     """Publish every non-NULL line as one keyless UTF-8 message, then the end marker.
 
     Each payload is the line without outer white space.  The lines go out in
@@ -44,8 +44,11 @@ def publish_lines(lines: DataFrame, fmt: str = "kafka", options: dict[str, str]
     the first has finished, so it follows every line.  For Kafka, pass
     ``topic`` and ``kafka.bootstrap.servers`` in ``options``; for a file
     stand-in, pass ``path``.  ``order`` names the columns that fix the publish
-    order; with a file stand-in they are kept as the ``seq`` column.
+    order; with a file stand-in they are kept as the ``seq`` column, and the lines
+    go out in ``parts`` writes one after another, so that a consumer can start on the first.
     """
+    from loglens.plans.workspace import materialize
+
     opts = dict(options or {})
     src = lines.where(F.col("value").isNotNull())
     if fmt == "kafka":
@@ -57,7 +60,14 @@ def publish_lines(lines: DataFrame, fmt: str = "kafka", options: dict[str, str]
         return
     msgs = with_sequence(src, order or []).select(
         "seq", payload("value").alias("payload"))
-    msgs.write.format(fmt).options(**opts).mode("append").save(path)
+    if parts == 1:
+        msgs.write.format(fmt).options(**opts).mode("append").save(path)
+    else:
+        msgs = materialize(msgs, "numbered-messages")
+        each = max(1, -(-msgs.count() // parts))
+        for part in range(parts):
+            own = msgs.where((F.col("seq") > part * each) & (F.col("seq") <= (part + 1) * each))
+            own.write.format(fmt).options(**opts).mode("append").save(path)
     if end_marker is not None:
         last = lines.sparkSession.read.format(fmt).load(path).agg(F.max("seq").alias("m"))
         marker = last.select((F.coalesce(F.col("m"), F.lit(0)) + 1).alias("seq"),
