@@ -42,6 +42,7 @@ CASES = {
     "top_not_found_endpoints": (L.top_not_found_endpoints, L.TOP_NOT_FOUND_ENDPOINTS_SQL),
     "top_not_found_hosts": (L.top_not_found_hosts, L.TOP_NOT_FOUND_HOSTS_SQL),
     "host_visits": (L.host_visits, L.HOST_VISITS_SQL),
+    "last_ok_before_not_found": (L.last_ok_before_not_found, L.LAST_OK_BEFORE_NOT_FOUND_SQL),
     "broken_links": (L.broken_links, L.BROKEN_LINKS_SQL),
     "parse_access_log": (L.parse_access_log, L.PARSE_ACCESS_LOG_SQL),
 }
@@ -65,6 +66,18 @@ def test_stored_reports_equal_the_single_reports(spark, data_root):
         assert sorted(r["count"] for r in rows) == sorted(r[-1] for r in want)
 
 
+def test_percentiles_are_sizes_near_their_rank(spark, data_root):
+    logs = L.parsed_logs(spark, f"{data_root}/sf0.01").where("endpoint is not null").select("endpoint", F.coalesce("content_size", F.lit(0)).alias("size"))
+    sizes = {r.endpoint: sorted(r.sizes) for r in logs.groupBy("endpoint").agg(F.collect_list("size").alias("sizes")).collect()}
+    got = L.endpoint_size_percentiles(spark, f"{data_root}/sf0.01").collect()
+    assert {r.endpoint: r.requests for r in got} == {e: len(s) for e, s in sizes.items()}
+    for r in got:
+        own = sizes[r.endpoint]
+        for share, value in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            assert value in own and sum(s < value for s in own) <= (share + 0.01) * len(own)
+            assert sum(s <= value for s in own) >= (share - 0.01) * len(own)
+
+
 def test_visits_run_on_over_full_hours(spark):
     times = ["2024-01-01 10:50:00", "2024-01-01 11:20:00", "2024-01-01 11:20:00", "2024-01-01 11:50:01",
              "2024-01-01 12:20:01", "2024-01-01 14:00:00"]

@@ -2,7 +2,9 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from loglens.operators import sketches
 from loglens.operators.sketches import approx_top_values
 from loglens.plans import log_reports as L
 from loglens.plans import sketch_jobs as SJ
@@ -61,3 +63,16 @@ def test_bounds_hold_with_few_counters_on_a_skewed_stream(spark):
     est = {r.word: r["count"] for r in approx_top_values(df, "word", 20, counters=1000).collect()}
     for w, c in est.items():
         assert abs(c - exact[w]) <= n / 1001
+
+
+def test_active_hosts_are_counted_once_in_each_period(spark):
+    # Hosts made up for the test: 3,000 come on the first day and every tenth of them again later.
+    days = {"2024-02-01": range(3000), "2024-02-05": range(0, 3000, 10), "2024-02-08": range(2990, 3100), "2024-03-15": range(5)}
+    rows = [(f"h{i}", f"{day} 10:00:00") for day, hosts in days.items() for i in hosts]
+    logs = spark.createDataFrame([*rows, *rows[:50], (None, "2024-02-01 00:00:00"), ("h", None)], "host string, time string")
+    daily = sketches.daily_host_sketches(logs.withColumn("time", F.col("time").cast("timestamp_ntz")))
+    got = {str(r.date): (r.hosts_1, r.hosts_7, r.hosts_30) for r in sketches.active_hosts(daily).collect()}
+    exact = {"2024-02-01": (3000, 3000, 3000), "2024-02-05": (300, 3000, 3000), "2024-02-08": (110, 410 - 1, 3100), "2024-03-15": (5, 5, 5)}
+    assert got.keys() == exact.keys()
+    for day, counts in exact.items():
+        assert all(abs(a - b) <= max(1, 0.05 * b) for a, b in zip(got[day], counts)), (day, got[day])

@@ -16,6 +16,7 @@ CASES = {
     "top_words": (T.top_words, T.TOP_WORDS_SQL),
     "top_long_words": (T.top_long_words, T.TOP_LONG_WORDS_SQL),
     "word_frequency_report": (T.word_frequency_report, T.WORD_FREQUENCY_REPORT_SQL),
+    "word_pairs": (T.word_pairs, T.WORD_PAIRS_SQL),
     "word_weights": (T.word_weights, T.WORD_WEIGHTS_SQL),
 }
 
