@@ -38,12 +38,13 @@ def unpack(data: bytes, kind: type = np.int32) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def cut_slices(docs: DataFrame, splitter: Callable[[], Split], tail: int = 0) -> DataFrame:
+def cut_slices(docs: DataFrame, splitter: Callable[[], Split], tail: int = 0, chars: int = SLICE_CHARS) -> DataFrame:
     """The slices of ``docs`` (key, text, and perhaps learn), written to the shared folder.
 
     ``splitter`` is called in each task and gives the function that cuts a text into words.  Words
     that differ in their last ``tail`` bytes alone fall into one bucket.  Only rows where ``learn``
-    holds add to the corpus counts; without that column no counts are kept.
+    holds add to the corpus counts; without that column no counts are kept.  A slice has about
+    ``chars`` characters, which bounds the memory of a task.
     """
     counted = len(docs.columns) > 2
     learn = F.coalesce(docs.columns[2], F.lit(False)) if counted else F.lit(False)
@@ -83,7 +84,7 @@ def cut_slices(docs: DataFrame, splitter: Callable[[], Split], tail: int = 0) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, number = splitter(), TaskContext.get().partitionId() << 32
-        own, seen, lists, chars = [], {}, [[], [], []], 0
+        own, seen, lists, size = [], {}, [[], [], []], 0
         for batch in batches:
             for at, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
@@ -91,10 +92,10 @@ def cut_slices(docs: DataFrame, splitter: Callable[[], Split], tail: int = 0) ->
                 own.append((batch.column(0).slice(at, 1), len(text.encode()), batch.column(2)[at].as_py()))
                 for column, values in zip(lists, ([len(found)], [seen.setdefault(w, len(seen)) for w in found], [*found.values()])):
                     column.append(np.array(values, np.int32))
-                chars += len(text)
-                if chars >= SLICE_CHARS:
+                size += len(text)
+                if size >= chars:
                     yield row(number, own, seen, lists)
-                    number, own, seen, lists, chars = number + 1, [], {}, [[], [], []], 0
+                    number, own, seen, lists, size = number + 1, [], {}, [[], [], []], 0
         if own:
             yield row(number, own, seen, lists)
 
