@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from loglens.llm import textarrays as A
 from loglens.llm.names import free_name, refuse_columns
+from loglens.llm.repeats import join_groups
 from loglens.plans.workspace import materialize
 from loglens.sources.tables import read_table
 
@@ -59,8 +60,8 @@ def _line_names(docs: DataFrame) -> DataFrame:
 def _repeated(names: DataFrame) -> DataFrame:
     """The starts whose name some other start has too, and whether they are ``later`` than the first."""
     place = F.struct(F.col("key").isNull().alias("unnamed"), "key", "row", "at")
-    shared = names.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    return materialize(names.join(shared, "name").select(*names.columns, (place > F.col("first")).alias("later")), "line-runs")
+    shared = names.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("size")).where("first < last")
+    return materialize(join_groups(names, shared.drop("last"), "name", "line-names").select(*names.columns, (place > F.col("first")).alias("later")), "line-runs")
 
 
 def later_copies(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:

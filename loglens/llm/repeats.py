@@ -20,8 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm import textarrays as A
+from loglens.operators.joins import broadcast_if_small
 from loglens.plans.workspace import materialize
 
+#: From this many rows on, a group is dealt over so many tasks.
+HOT_ROWS = 10_000
+HOT_SHARES = 64
+
 
 @dataclass(frozen=True)
 class Units:
@@ -109,13 +114,28 @@ def place() -> Column:
     return F.struct(F.col("key").isNull().alias("unnamed"), "key", "row", "at")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, on: str, job: str) -> DataFrame:
+    """``rows`` (row, at, ...) with the columns of ``groups``, which has one row for each value of ``on``
+    and how many rows have it, as ``size``.
+
+    The groups are written first.  The few very large ones, at most one in 10,000 rows, are then known, and
+    their rows are dealt over many tasks by their place.
+    """
+    groups = materialize(groups, job)
+    hot = groups.where(F.col("size") > HOT_ROWS).select(on, F.lit(True).alias("hot"))
+    shares = F.when(F.col("size") > HOT_ROWS, F.sequence(F.lit(0), F.lit(HOT_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    share = F.when(F.col("hot"), F.pmod(F.hash("row", "at"), F.lit(HOT_SHARES))).otherwise(0)
+    dealt = rows.join(broadcast_if_small(hot), on, "left").withColumn("share", share).drop("hot")
+    return dealt.join(groups.withColumn("share", F.explode(shares)).drop("size"), [on, "share"]).drop("share")
+
+
 def repeated_contexts(docs: DataFrame, units: Units) -> tuple[DataFrame, DataFrame]:
     """For ``docs`` (row, key, text): the places of all repeated anchors, with the first place of
     their context and its number of places, and of these the first places that stay open because
     their anchor has other contexts too."""
     anchors = _anchor_rows(docs, units)
-    often = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = materialize(anchors.join(often, "anchor"), "repeated-anchors")
+    often = anchors.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
+    found = materialize(join_groups(anchors, often, "anchor", "anchor-counts"), "repeated-anchors")
     contexts = found.groupBy("anchor", "context").agg(F.min(place()).alias("first"), F.count("*").alias("places"))
     mixed = found.groupBy("anchor").agg(F.min("context").alias("a"), F.max("context").alias("b")).where("a < b").select("anchor")
     contexts = materialize(contexts.join(mixed.withColumn("open", F.lit(True)), "anchor", "left"), "repeated-contexts")
