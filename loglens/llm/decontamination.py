@@ -92,24 +92,37 @@ class Index:
 
 
 def align(pattern: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
-    """The best place (start, end, edits) of ``pattern`` in a region only a band wider, if any."""
+    """The best place (start, end, edits) of ``pattern`` in a region only a band wider, if any.
+
+    Only cells within the budget of a diagonal on which the pattern fits into the region are worked out.
+    """
     if (at := region.tobytes().find(pattern.tobytes())) >= 0:
         return at, at + len(pattern), 0
     if not budget or not len(region):
         return None
-    column = np.arange(len(region) + 1)
-    cost, begin = np.zeros(len(region) + 1, np.int64), column.copy()
+    if len(region) < len(pattern) - budget:
+        return None
+    wide, never = len(region) + 2, len(pattern) + len(region)
+    # Place 0 stands before the band, so that every cell has a neighbour.
+    cost, begin = np.full(wide, never), np.arange(-1, wide - 1)
+    cost[1:] = 0
     for row, char in enumerate(pattern, 1):
-        step = np.append(row, np.minimum(cost[:-1] + (region != char), cost[1:] + 1))
-        source = np.append(0, np.where(cost[:-1] + (region != char) <= cost[1:] + 1, begin[:-1], begin[1:]))
+        low = max(0, row - budget)
+        high = min(len(region), row + max(0, len(region) - len(pattern)) + budget)
+        here = np.arange(low + 1, high + 2)  # places of the columns low to high
+        same = np.append(region, 0)[here - 2] == char
+        across, down = cost[here - 1] + ~same, cost[here] + 1
+        step, source = np.minimum(across, down), np.where(across <= down, begin[here - 1], begin[here])
         # Characters that only the region has: the best start of such a gap is a running minimum.
-        best = np.minimum.accumulate((step - column) * (len(column) + 1) + (len(column) - column))
-        cost = best // (len(column) + 1) + column
-        begin = source[len(column) - best % (len(column) + 1)]
+        column = np.arange(len(here))
+        best = np.minimum.accumulate((step - column) * wide + (wide - 1 - column))
+        cost, before = np.full(wide, never), begin
+        cost[here], begin = best // wide + column, before.copy()
+        begin[here] = source[wide - 1 - best % wide]
         if cost.min() > budget:
             return None
     end = int(cost.argmin())
-    return int(begin[end]), end, int(cost[end])
+    return int(begin[end]), end - 1, int(cost[end])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",

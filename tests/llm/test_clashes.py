@@ -57,3 +57,38 @@ def test_removed_bytes_of_shared_passages_in_clean_documents(spark):
     rows = [(k, own(k)) for k in range(6)] + [(k, f"{own(k)}{k}{passage}{k}{own(k)[::-1]}") for k in (6, 7)]
     got = repeated_strings.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_removed for r in got} == dict.fromkeys(range(6), 0) | dict.fromkeys((6, 7), len(passage))
+
+
+def test_large_groups_are_dealt_over_tasks_without_changing_a_result(spark, monkeypatch):
+    from loglens.llm import repeated_strings, repeats
+
+    line = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, f"{line} {i}\n{line}\nown {i}" if i % 3 else line[i:]) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    jobs = [repeated_passages.remove_copied_passages, repeated_strings.remove_repeated_strings, line_runs.remove_repeated_runs]
+    expected = [sorted(map(tuple, job(table).collect())) for job in jobs]
+    monkeypatch.setattr(repeats, "HOT_ROWS", 2)
+    assert [sorted(map(tuple, job(table).collect())) for job in jobs] == expected
+
+
+def test_alignment_in_a_band_finds_the_cheapest_place():
+    import random
+
+    import numpy as np
+
+    pick = random.Random(8)
+    for _ in range(400):
+        word = [pick.choice("abc") for _ in range(pick.randrange(8, 20))]
+        budget, copy = pick.randrange(4), list(word)
+        for _ in range(pick.randrange(5)):
+            at = pick.randrange(len(copy))
+            copy[at:at + 1] = pick.choice([[], ["c"], ["a", "b"]])
+        region = [pick.choice("abc") for _ in range(budget)] + copy + [pick.choice("abc") for _ in range(pick.randrange(budget + 2))]
+        # All ways of placing the word: the first row is free, and so is what follows it.
+        row = [0] * (len(region) + 1)
+        for i, char in enumerate(word, 1):
+            last, row = row, [i]
+            for j, other in enumerate(region, 1):
+                row.append(min(last[j - 1] + (char != other), last[j] + 1, row[-1] + 1))
+        found = decontamination.align(*(np.frombuffer("".join(x).encode(), np.uint8) for x in (word, region)), budget)
+        assert (found and found[2]) == (min(row) if min(row) <= budget else None)
