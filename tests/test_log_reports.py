@@ -60,10 +60,11 @@ def test_stored_reports_equal_the_single_reports(spark, data_root):
     root = f"{data_root}/odd"
     got = L.report_parsed_log(spark, root).collect()
     for name in L.STORED_REPORTS:
-        want = [tuple(r) for r in getattr(L, name)(spark, root).collect()]
-        rows = [r for r in got if r.report == name]
-        assert len(rows) == len(want)
-        assert sorted(r["count"] for r in rows) == sorted(r[-1] for r in want)
+        _, item, count = L.STORED_REPORTS[name]
+        want = [r.asDict() for r in getattr(L, name)(spark, root).collect()]
+        text = lambda value: None if value is None else str(value)
+        assert sorted(((r.day_of_week, r["item"], r["count"]) for r in got if r.report == name), key=str) == sorted(
+            ((text(r.get("day_of_week")), text(r[item]), r[count]) for r in want), key=str)
 
 
 def test_percentiles_are_sizes_near_their_rank(spark, data_root):
