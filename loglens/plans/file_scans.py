@@ -24,18 +24,18 @@ def lines_of_files(lines: DataFrame, files: DataFrame, codec: str | None = None)
     return joined.select("path", "line_no", "value")
 
 
-def scan_text_gzip(spark: SparkSession, root: str) -> DataFrame:
+def gzip_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the gzip-compressed log files, with their file's path."""
     return lines_of_files(read_table(spark, root, LOG_LINES), read_table(spark, root, LOG_FILES), "gzip")
 
 
-SCAN_TEXT_GZIP_SQL = (
+GZIP_LOG_LINES_SQL = (
     "SELECT path, line_no, value FROM log_lines JOIN log_files USING (file_id) WHERE codec = 'gzip'")
 
 
-def scan_text_multi(spark: SparkSession, root: str) -> DataFrame:
+def all_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of all log files, plain and gzip, with their file's path."""
     return lines_of_files(read_table(spark, root, LOG_LINES), read_table(spark, root, LOG_FILES))
 
 
-SCAN_TEXT_MULTI_SQL = "SELECT path, line_no, value FROM log_lines JOIN log_files USING (file_id)"
+ALL_LOG_LINES_SQL = "SELECT path, line_no, value FROM log_lines JOIN log_files USING (file_id)"
