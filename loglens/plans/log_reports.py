@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import clf
-from loglens.operators import parsing, quality, reports
+from loglens.operators import parsing, paths, quality, reports
 from loglens.plans.workspace import run_folder
 from loglens.sources.tables import LOG_LINES, read_table
 
@@ -451,6 +451,11 @@ def endpoint_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.size_percentiles(parsed_logs(spark, root))
 
 
+def common_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of pages that at least 3% of the hosts request in the same order."""
+    return paths.common_page_paths(parsed_logs(spark, root))
+
+
 def broken_links(spark: SparkSession, root: str) -> DataFrame:
     """Missing endpoints with the pages that link to them."""
     lines = log_lines(spark, root).withColumn("referer", clf.referer("value"))
