@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
-from loglens.llm import decontamination, line_quality, personal_data, pieces, web_archive
+from loglens.llm import decontamination, line_quality, personal_data, pieces, repeated_passages, web_archive
 from tests.llm.test_corpus_operators import TEXTS, WORD, _sha
 
 
@@ -155,3 +155,13 @@ def test_each_pipeline_stage_takes_effect_and_keeps_clean_documents(spark, data_
     assert kept.keys() == {r.doc_id for r in judged.where("kept").collect()}
     good = {r.doc_id for r in spark.read.parquet(f"{root}/labels.parquet").join(judged.where("not base_failed"), "doc_id").where("quality = 1").collect()}
     assert len(good & kept.keys()) > 0.95 * len(good)
+
+
+def test_factors_run_on_over_blocks_and_are_confirmed_on_the_text():
+    words = [b"w%d" % i for i in range(40)]
+    part = lambda source, start, end: {"source": source, "shift": 7, "at": start, "words": b" ".join(words[start:end]).decode()}
+    assert repeated_passages.parse(words, [part(1, 3, 10), part(1, 10, 30), part(2, 12, 25), part(2, 28, 40)], 12) == [(3, 30), (28, 40)]
+    # A part that was only taken for a copy counts as far as its words agree.
+    wrong = part(1, 0, 30) | {"words": part(1, 0, 30)["words"].replace("w14", "other")}
+    assert repeated_passages.parse(words, [wrong], 15) == [(15, 30)]
+    assert repeated_passages.parse(words, [wrong], 16) == []
