@@ -2,6 +2,7 @@
 
 import datetime as dt
 import gzip
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -180,3 +181,22 @@ def test_the_consumer_stores_what_is_published_beside_it(spark, tmp_path, texts)
     got = sorted((r.seq, r.endpoint) for r in publish_and_store_log(spark, str(tmp_path)).collect())
     order = [r[3] for r in sorted(rows, key=lambda r: (r[1], r[2])) if r[3] is not None]
     assert got == [(i, t.split("GET ")[1].split()[0] if "GET " in t else None) for i, t in enumerate(order, 1)]
+
+
+def test_the_daily_report_after_each_file_of_one_micro_batch(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    lines = [_line(f"h{i % 3}", START + dt.timedelta(hours=i), "/x") for i in range(12)]
+    # The second file repeats the log's beginning, and is the older one by name only.
+    for name, number, own in [("b.log", 1, lines[:6]), ("a.log", 3, lines[2:9]), ("b.log.gz", 2, lines)]:
+        data = "".join(f"{t}\n" for t in own).encode()
+        (logs / name).write_bytes(gzip.compress(data) if name.endswith("gz") else data)
+        os.utime(logs / name, (number * 1000, number * 1000))
+    stream = log_file_stream(spark, str(logs), options={"lineSep": "\n"}, time_col="modified")
+    start_consumer(stream, DailyReport(f"{tmp_path}/out", time_col="modified"), f"{tmp_path}/check").awaitTermination()
+    for number, own in enumerate([lines[:6], lines, [*lines, *lines[2:9]]], 1):
+        days = defaultdict(list)
+        for text in own:
+            days[dt.datetime.strptime(text.split("[")[1][:11], "%d/%b/%Y").date()].append(text.split()[0])
+        got = read_daily_report(spark, f"{tmp_path}/out", until=(0, number)).collect()
+        assert {r.date: (r.requests, r.hosts) for r in got} == {d: (len(x), len(set(x))) for d, x in days.items()}
