@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from loglens.operators.paths import common_page_paths
+from loglens.operators.paths import common_page_paths, page_requests
 from loglens.plans import log_reports
 from loglens.plans.log_reports import PARSED_LOGS_SQL
 from tests.compare import duck_rows
@@ -58,3 +58,14 @@ def test_long_paths_across_hours_and_pages_that_recur(spark):
     assert {r.path: r.hosts for r in common_page_paths(logs, 30).collect()} == want
     assert max(len(path.split()) for path in want) > 3
     assert common_page_paths(logs.limit(0)).collect() == []
+
+
+def test_places_are_numbers_in_order_of_time_and_line(spark):
+    # Made-up requests, some in one second and before 1970; numbers need no sort to find the earliest.
+    times = [dt.datetime(1969, 12, 31, 23, 59, 58), dt.datetime(2024, 2, 29, 5), dt.datetime(2024, 2, 29, 5, 0, 1), dt.datetime(9999, 12, 31, 23)]
+    rows = [(10 * i + j, "h", time, f"/{i}{j}") for i, time in enumerate(times) for j in range(3)]
+    placed = page_requests(spark.createDataFrame(rows[::-1], "line_id long, host string, time timestamp_ntz, endpoint string"))
+    assert dict(placed.dtypes)["at"] == "bigint"
+    assert [r.endpoint for r in placed.orderBy("at").collect()] == [r[3] for r in rows]
+    hours = {r.endpoint: r.hour for r in placed.collect()}
+    assert hours["/00"] == -1 and hours["/10"] == hours["/20"] == (times[1] - dt.datetime(1970, 1, 1)).total_seconds() // 3600
