@@ -112,6 +112,19 @@ def test_totals_go_on_after_a_restart(spark, tmp_path):
     assert first.agg(F.sum("count")).first()[0] == len(texts) - 1
 
 
+def test_totals_have_no_more_state_partitions_than_cores(spark, tmp_path):
+    cores, usual = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    _topic(spark, tmp_path / "topic", [(0, i, _line("h", START, f"/{i}")) for i in range(20)])
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        start_weekday_totals(_topic_stream(spark, tmp_path / "topic"), f"{tmp_path}/out", f"{tmp_path}/check").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([x for x in os.listdir(tmp_path / "check/state/0") if x.isdigit()]) == cores
+    assert read_latest_totals(spark, f"{tmp_path}/out").count() == 20
+
+
 def test_each_message_is_stored_once_however_often_it_comes(spark, tmp_path):
     pick, store, rows = random.Random(3), OnceStore(str(tmp_path)), []
     for part in (0, 1):
