@@ -202,30 +202,37 @@ def _first_of_visit(start: str, before: Column, pause: str) -> Column:
     return F.when(before.isNull() | (F.col(start) > before + F.expr(f"INTERVAL {pause}")), F.col(start)).alias("first")
 
 
-def visit_stretches(logs: DataFrame, pause: str = PAUSE) -> DataFrame:
-    """Requests put together within each clock hour: host, begun, endpoint, requests and ended.
+def visit_moments(logs: DataFrame) -> DataFrame:
+    """Timed requests of one host for one endpoint in the same second, counted: host, time, endpoint and requests."""
+    return logs.where(F.col("time").isNotNull()).groupBy("host", "time", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def visit_stretches(moments: DataFrame, pause: str = PAUSE) -> DataFrame:
+    """Moments put together within each clock hour: host, begun, endpoint, requests and ended.
 
     This spreads a host with a large share of the log over many tasks.  All endpoints of one stretch have its begun.
     """
-    hourly = Window.partitionBy("host", F.date_trunc("hour", "time")).orderBy("time")
-    known = logs.where(F.col("host").isNotNull() & F.col("time").isNotNull())
-    moments = known.groupBy("host", "time", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
-    moments = moments.select("*", _first_of_visit("time", F.lag("time").over(hourly), pause))
-    moments = moments.withColumn("begun", F.max("first").over(hourly))
-    return moments.groupBy("host", "begun", "endpoint").agg(F.sum("requests").alias("requests"), F.max("time").alias("ended"))
+    hourly = Window.partitionBy("host", "hour").orderBy("time")
+    known = moments.where(F.col("host").isNotNull()).withColumn("hour", F.date_trunc("hour", "time"))
+    known = known.select("*", _first_of_visit("time", F.lag("time").over(hourly), pause))
+    known = known.withColumn("begun", F.max("first").over(hourly))
+    # A stretch lies in one hour; naming the hour too lets the rows stay where the window put them.
+    return (known.groupBy("host", "hour", "begun", "endpoint")
+            .agg(F.sum("requests").alias("requests"), F.max("time").alias("ended")).drop("hour"))
 
 
 def joined_stretches(stretches: DataFrame, pause: str = PAUSE) -> DataFrame:
-    """Stretches no more than a pause apart as one: host, started, endpoint, requests and ended.
+    """Stretches no more than a pause apart as one visit: host, started, endpoint, requests, and ended, the end of the visit.
 
     Stretches may overlap, as those of lines that arrive in several parts do.
     """
     earlier = Window.partitionBy("host").orderBy("begun")
     spans = stretches.groupBy("host", "begun").agg(F.max("ended").alias("ended"))
     before = F.max("ended").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.select("host", "begun", _first_of_visit("begun", before, pause))
-    spans = spans.select("host", "begun", F.max("first").over(earlier).alias("started"))
-    return (stretches.join(spans, ["host", "begun"]).groupBy("host", "started", "endpoint")
+    spans = spans.select("host", "begun", "ended", _first_of_visit("begun", before, pause))
+    spans = spans.select("host", "begun", "ended", F.max("first").over(earlier).alias("started"))
+    spans = spans.select("host", "begun", "started", F.max("ended").over(Window.partitionBy("host", "started")).alias("ended"))
+    return (stretches.drop("ended").join(spans, ["host", "begun"]).groupBy("host", "started", "endpoint")
             .agg(F.sum("requests").alias("requests"), F.max("ended").alias("ended")))
 
 
@@ -237,7 +244,7 @@ def visits_of(joined: DataFrame) -> DataFrame:
 
 def host_visits(logs: DataFrame, pause: str = PAUSE) -> DataFrame:
     """Visits of each host: its requests with no gap longer than ``pause``."""
-    return visits_of(joined_stretches(materialize(visit_stretches(logs, pause), "visit-stretches"), pause))
+    return visits_of(joined_stretches(materialize(visit_stretches(visit_moments(logs), pause), "visit-stretches"), pause))
 
 
 def last_ok_before(logs: DataFrame, code: int = NOT_FOUND) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.reports import PAUSE, joined_stretches, visit_stretches, visits_of
+from loglens.operators.reports import PAUSE, joined_stretches, visit_moments, visit_stretches, visits_of
 from loglens.plans.workspace import materialize
 from loglens.sources.sinks import report_path, write_report
 
@@ -33,11 +33,11 @@ class VisitTracker:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select("host", "time", "endpoint").where("time is not null")
+        new = batch.select("host", "time", "endpoint")
         before = spark.read.parquet(report_path(self.out, LATEST, batch_id - 1)).first()[0] if batch_id else None
         if before is not None:
             new = new.where(F.col("time") > F.lit(before).cast("timestamp_ntz") - self.wait)
-        new = materialize(new, "visit-lines")
+        new = materialize(visit_moments(new), "visit-moments")
         write_report(new.agg(F.greatest(F.max("time"), F.lit(before).cast("timestamp_ntz")).alias("latest")), self.out, LATEST, batch_id)
         latest = spark.read.parquet(report_path(self.out, LATEST, batch_id)).first()[0]
 
@@ -46,11 +46,10 @@ class VisitTracker:
             carried = spark.read.parquet(report_path(self.out, OPEN, batch_id - 1))
             stretches = stretches.unionByName(carried.withColumnRenamed("started", "begun"))
         joined = materialize(joined_stretches(materialize(stretches, "visit-stretches"), self.pause), "visits")
-        visits = materialize(visits_of(joined), "visits")
         over = F.col("ended") + F.expr(f"INTERVAL {self.pause}") <= F.lit(latest).cast("timestamp_ntz") - self.wait
         done = F.coalesce(over, F.lit(False))
-        write_report(visits.where(done), self.out, VISITS, batch_id)
-        write_report(joined.join(visits.where(~done).select("host", "started"), ["host", "started"]), self.out, OPEN, batch_id)
+        write_report(visits_of(joined.where(done)), self.out, VISITS, batch_id)
+        write_report(joined.where(~done), self.out, OPEN, batch_id)
 
 
 def read_visits(spark: SparkSession, out: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loglens.operators.reports import visit_stretches
 from loglens.plans import log_reports as L
 from loglens.plans import text_reports as T
 
@@ -43,3 +44,10 @@ def test_stop_words_are_an_in_set(spark, root):
 def test_parse_reads_only_the_line_column(spark, root):
     plan = _plan(L.top_hosts(spark, root))
     assert "ReadSchema: struct<value:string>" in plan or "struct<value:string>" in plan
+
+
+def test_moments_of_visits_are_shuffled_once(spark):
+    moments = spark.range(20).selectExpr("concat('h', id % 3) host", "timestamp_ntz'2024-01-01 10:50:00' + make_dt_interval(0, 0, id) time",
+                                         "'/x' endpoint", "id requests")
+    plan = visit_stretches(moments)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
