@@ -82,3 +82,23 @@ def test_tables_agree_with_a_sampler_that_moves_one_customer_at_a_time(customers
 def test_held_out_texts_are_less_surprising_than_by_word_counts(spark, data_root):
     scores = lm.document_scores(spark, f"{data_root}/sf0.01").where("held_out").cache()
     assert lm.perplexity(scores) < 0.7 * lm.perplexity(scores, "base_score")
+
+
+def test_words_with_equal_endings_are_different_contexts(spark):
+    # Made-up texts: each of two words with the same ending is always followed by a word of its own.
+    texts = [*["station north", "nation south"] * 50, "station north", "station south", "nation north", "nation south"]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    usual, odd, odder, common = (r.score for r in lm.score_texts(table, F.col("doc_id") < 100).where("doc_id >= 100").orderBy("doc_id").collect())
+    assert min(usual, common) > max(odd, odder) + 1
+
+
+def test_scores_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    pick = random.Random(5)
+    # Made-up words with a few frequent ones.
+    texts = [" ".join(f"w{int(pick.paretovariate(0.7)) % 500}" for _ in range(pick.randrange(60))) for _ in range(200)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = []
+    for number in (1, 5):
+        monkeypatch.setattr(lm, "BUCKETS", number)
+        found.append(lm.score_texts(table, F.col("doc_id") % 4 > 0).orderBy("doc_id").collect())
+    assert found[0] == found[1]
